@@ -133,19 +133,32 @@ def hand_cells(terrain: DataFrame) -> DataFrame:
     return terrain.filter(F.col("hand").isNotNull()).select(*CURVE_KEY, "row", "col", "hand")
 
 
-def inundate(stages: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
+def design_depths(terrain: DataFrame, design_stage: float) -> DataFrame:
+    """Depth per (huc, row, col) for a uniform water height above drainage, deepest branch."""
+    return (
+        hand_cells(terrain)
+        .withColumn("depth", F.lit(float(design_stage)) - F.col("hand"))
+        .filter(F.col("depth") > 0)
+        .groupBy("huc", "row", "col")
+        .agg(F.max("depth").alias("depth"))
+    )
+
+
+def inundate(stages: DataFrame, cells: DataFrame, keys: list[str], carry: list[str] | None = None) -> DataFrame:
     """depth = stage - hand per branch cell, keeping depth > 0.
 
     Joined on the catchment key; the stage table (catchments x cycles) is far
     smaller than the cells and adaptive execution broadcasts it only when its
-    measured size is under the broadcast threshold.
+    measured size is under the broadcast threshold. ``carry`` names extra
+    columns of ``cells`` (such as a cell's tract) kept in the result.
     """
-    st = stages.select(*keys, *CURVE_KEY, "stage")
+    carry = carry or []
+    st = stages.select(*keys, *CURVE_KEY, "feature_id", "stage")
     return (
         cells.join(st, CURVE_KEY)
         .withColumn("depth", F.col("stage") - F.col("hand"))
         .filter(F.col("depth") > 0)
-        .select(*keys, "huc", "branch_id", "row", "col", "hydro_id", "depth")
+        .select(*keys, "huc", "branch_id", "row", "col", "hydro_id", "feature_id", "depth", *carry)
     )
 
 
