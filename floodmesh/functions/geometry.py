@@ -24,16 +24,13 @@ def close_ring(ring: Column) -> Column:
 
 
 def ring_edges(ring: Column) -> Column:
-    """Consecutive vertex pairs as struct(x1, y1, x2, y2)."""
-    n = F.size(ring)
-    return F.when(
-        n >= 2,
-        F.zip_with(
-            F.slice(ring, 1, n - 1),
-            F.slice(ring, 2, n - 1),
-            lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")),
-        ),
-    ).otherwise(F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
+    """Consecutive vertex pairs as struct(x1, y1, x2, y2); empty for fewer than 2 vertices."""
+    k = F.greatest(F.size(ring) - 1, F.lit(0))
+    return F.zip_with(
+        F.slice(ring, 1, k),
+        F.slice(ring, 2, k),
+        lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")),
+    )
 
 
 def ring_signed_area(ring: Column) -> Column:
