@@ -29,14 +29,24 @@ def ring_edges(ring: Column) -> Column:
     return F.zip_with(
         F.slice(ring, 1, k),
         F.slice(ring, 2, k),
-        lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")),
+        lambda a, b: F.named_struct(
+            F.lit("x1"), a["x"], F.lit("y1"), a["y"], F.lit("x2"), b["x"], F.lit("y2"), b["y"]
+        ),
     )
 
 
 def ring_signed_area(ring: Column) -> Column:
-    """Shoelace area of a closed ring (positive when counter-clockwise)."""
+    """Shoelace area of a closed ring (positive when counter-clockwise).
+
+    Vertices are taken relative to the first one, which avoids cancellation
+    between large coordinates.
+    """
+    ox = F.element_at(ring, 1)["x"]
+    oy = F.element_at(ring, 1)["y"]
     return F.aggregate(
-        ring_edges(ring), F.lit(0.0), lambda acc, e: acc + (e["x1"] * e["y2"] - e["x2"] * e["y1"])
+        ring_edges(ring),
+        F.lit(0.0),
+        lambda acc, e: acc + ((e["x1"] - ox) * (e["y2"] - oy) - (e["x2"] - ox) * (e["y1"] - oy)),
     ) / F.lit(2.0)
 
 
