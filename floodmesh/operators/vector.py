@@ -89,7 +89,7 @@ def centre_cells(segs: DataFrame, group: list[str]) -> DataFrame:
     dy, n_rows, n_cols. Each edge yields its crossings with the centre lines of
     the rows it spans (half-open in y, so a vertex counts once); crossings of
     a row are sorted and paired into spans, and the spans are cut into cells.
-    Result: group + row, col.
+    Result: group + row, col (a cell may repeat when it lies on an edge).
     """
     ymin = F.least("y1", "y2")
     ymax = F.greatest("y1", "y2")
@@ -115,11 +115,24 @@ def centre_cells(segs: DataFrame, group: list[str]) -> DataFrame:
     tol = F.lit(EPS) / F.col("dx")
     c_lo = F.greatest(F.ceil((F.col("s.a") - F.col("x0")) / F.col("dx") - 0.5 - tol), F.lit(0)).cast("int")
     c_hi = F.least(F.floor((F.col("s.b") - F.col("x0")) / F.col("dx") - 0.5 + tol), F.col("n_cols") - 1).cast("int")
-    return (
+    filled = (
         spans.select(*group, "row", c_lo.alias("c_lo"), c_hi.alias("c_hi"))
         .filter(F.col("c_lo") <= F.col("c_hi"))
         .select(*group, "row", F.explode(F.sequence("c_lo", "c_hi")).alias("col"))
     )
+    # Centres lying on a horizontal edge are on the boundary, which counts as inside.
+    ytol = F.lit(EPS) / F.col("dy")
+    t = (F.col("y0") - F.col("y1")) / F.col("dy") - 0.5
+    flat = segs.filter(F.abs(F.col("y1") - F.col("y2")) <= F.lit(EPS)).select(
+        *group, F.round(t).cast("int").alias("row"), F.abs(t - F.round(t)).alias("_off"),
+        F.greatest(F.ceil((F.least("x1", "x2") - F.col("x0")) / F.col("dx") - 0.5 - tol), F.lit(0)).cast("int").alias("c_lo"),
+        F.least(F.floor((F.greatest("x1", "x2") - F.col("x0")) / F.col("dx") - 0.5 + tol), F.col("n_cols") - 1).cast("int").alias("c_hi"),
+        "n_rows", ytol.alias("_ytol"),
+    )
+    on_edge = flat.filter(
+        (F.col("_off") <= F.col("_ytol")) & (F.col("row") >= 0) & (F.col("row") < F.col("n_rows")) & (F.col("c_lo") <= F.col("c_hi"))
+    ).select(*group, "row", F.explode(F.sequence("c_lo", "c_hi")).alias("col"))
+    return filled.unionByName(on_edge)
 
 
 def _clip_x(y_lo: Column, y_hi: Column) -> tuple[Column, Column]:
