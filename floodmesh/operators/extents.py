@@ -31,8 +31,6 @@ def bad_reason(geom) -> F.Column:
         F.when(geom.isNull(), F.lit("null geometry"))
         .when(~geom["kind"].isin("Polygon", "MultiPolygon") | geom["kind"].isNull(), F.lit("unknown geometry kind"))
         .when((geom["kind"] == "Polygon") & (F.size(geom["parts"]) != 1), F.lit("polygon without exactly one part"))
-        .when(F.size(geom["parts"]) < 1, F.lit("no parts"))
-        .when(F.exists(geom["parts"], lambda p: F.size(p) < 1), F.lit("part without rings"))
         .when(bad_ring, F.lit("ring open or shorter than 4 vertices"))
     )
 

@@ -57,6 +57,23 @@ def rating_curve_check(rating: DataFrame) -> DataFrame:
     )
 
 
+def split_curves(rating: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of usable curves, checks of quarantined curves with a reason).
+
+    A curve is quarantined when its discharge falls with stage somewhere or a
+    stage carries conflicting discharges.
+    """
+    checks = rating_curve_check(rating)
+    bad = checks.filter(~F.col("rising") | (F.col("conflicting_stages") > 0)).withColumn(
+        "reason",
+        F.when(F.col("conflicting_stages") > 0, F.lit("conflicting discharges at one stage")).otherwise(
+            F.lit("discharge falls as stage rises")
+        ),
+    )
+    good = rating.join(bad.select(*CURVE_KEY), CURVE_KEY, "left_anti")
+    return good, bad
+
+
 def curve_segments(rating: DataFrame) -> DataFrame:
     """Rating curve segments per catchment for a range join on flow.
 

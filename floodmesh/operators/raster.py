@@ -69,15 +69,18 @@ def histogram(cells: DataFrame, keys: list[str], value: str, bins: int = 50) ->
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi"),
     )
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    # Bin k holds lo + k*width <= v < lo + (k+1)*width: the floor is corrected
+    # by one where rounding put v on the wrong side of an edge.
+    guess = F.floor((F.col("_v") - F.col("lo")) / width)
+    fixed = (
+        F.when(F.col("_v") < F.col("lo") + guess * width, guess - 1)
+        .when(F.col("_v") >= F.col("lo") + (guess + 1) * width, guess + 1)
+        .otherwise(guess)
+    )
     binned = (
         cells.select(*keys, v.alias("_v"))
         .join(stats.select(*keys, "lo", "hi"), keys)
-        .select(
-            *keys,
-            F.least(F.floor((F.col("_v") - F.col("lo")) / ((F.col("hi") - F.col("lo")) / F.lit(float(bins)))), F.lit(bins - 1))
-            .cast("int")
-            .alias("bin"),
-        )
+        .select(*keys, F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin"))
         .groupBy(*keys, "bin")
         .agg(F.count("*").alias("count"))
     )
