@@ -180,9 +180,13 @@ def inundate(stages: DataFrame, cells: DataFrame, keys: list[str], carry: list[s
 
 
 def mosaic_max(depths: DataFrame, keys: list[str]) -> DataFrame:
-    """Deepest branch per cell, with the number of wet branches."""
+    """Deepest branch per cell, with the number of wet branches.
+
+    A terrain cell has one row per branch, so counting rows counts branches
+    and the aggregate stays a single partial-plus-final hash aggregate.
+    """
     return depths.groupBy(*keys, "huc", "row", "col").agg(
-        F.max("depth").alias("depth"), F.countDistinct("branch_id").cast("int").alias("n_branches")
+        F.max("depth").alias("depth"), F.count("*").cast("int").alias("n_branches")
     )
 
 
