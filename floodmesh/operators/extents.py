@@ -89,23 +89,43 @@ _MEASURE_SCHEMA = "area double, n_pieces int, west double, east double, south do
 
 
 def _measure_groups(edges: DataFrame, keys: list[str], clip_role: str | None) -> DataFrame:
-    """Grouped exact measure of union(role 'a' parts) [intersected with union(clip role parts)].
+    """Exact measure per key of union(role 'a' parts) [intersected with union(clip role parts)].
 
-    ``edges`` has keys + role, piece (a part id string), x1, y1, x2, y2.
+    ``edges`` has keys + role, piece (a part id string), x1, y1, x2, y2. Edges
+    are clustered and sorted by key, then streamed through pandas batches:
+    many small groups are measured per batch and only a group that runs past
+    the end of a batch is carried into the next, so memory holds at most one
+    group beyond a batch.
     """
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edges.select(*keys).schema.fields) + ", " + _MEASURE_SCHEMA
-
     parts_from_edges, measure = planar.parts_from_edges, planar.measure
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        a = parts_from_edges(pdf[pdf["role"] == "a"], ["piece"])
-        b = parts_from_edges(pdf[pdf["role"] == clip_role], ["piece"]) if clip_role else None
-        m = measure(a, b) if clip_role else measure(a)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(m)
-        return pd.DataFrame([row])
-
-    return edges.groupBy(*keys).applyInPandas(run, schema)
+    def measure_all(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for key, g in pdf.groupby(keys, sort=False, dropna=False):
+            key = key if isinstance(key, tuple) else (key,)
+            a = parts_from_edges(g[g["role"] == "a"], ["piece"])
+            m = measure(a, parts_from_edges(g[g["role"] == clip_role], ["piece"])) if clip_role else measure(a)
+            row = dict(zip(keys, key))
+            row.update(m)
+            out.append(row)
+        return pd.DataFrame(out, columns=[*keys, "area", "n_pieces", "west", "east", "south", "north"])
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            ids = pdf.groupby(keys, sort=False, dropna=False).ngroup()
+            last = ids.iloc[-1]
+            done, carry = pdf[ids != last], pdf[ids == last]
+            if len(done):
+                yield measure_all(done)
+        if carry is not None and len(carry):
+            yield measure_all(carry)
+
+    clustered = edges.repartition(*keys).sortWithinPartitions(*keys)
+    return clustered.mapInPandas(run, schema)
 
 
 def _feature_edges(good: DataFrame, extra: list[str] | None = None) -> DataFrame:
