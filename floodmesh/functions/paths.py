@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 # Path of a short-range channel lead file: date folder, cycle hour, lead hour.
 FORECAST_PATH_PATTERN = r"(?:^|/)nwm\.(\d{8})/short_range/nwm\.t(\d{2})z\.short_range\.channel_rt\.f(\d{3})\.conus\.nc$"
+# The same path's fixed-width tail (date folder and file name): 70 characters.
+FORECAST_TAIL_PATTERN = r"^nwm\.\d{8}/short_range/nwm\.t\d{2}z\.short_range\.channel_rt\.f\d{3}\.conus\.nc$"
+FORECAST_TAIL_LENGTH = 70
 # File name alone, as linked from an index page.
 FORECAST_FILE_PATTERN = r"^nwm\.t(\d{2})z\.short_range\.channel_rt\.f(\d{3})\.conus\.nc$"
 
@@ -30,12 +33,22 @@ def utc_hour_timestamp(date8: Column, hour: Column) -> Column:
 
 
 def parse_forecast_path(path: Column) -> Column:
-    """struct(run_time timestamp, lead_hour int); NULL fields when the path does not parse."""
-    matched = path.rlike(FORECAST_PATH_PATTERN)
-    date8 = F.regexp_extract(path, FORECAST_PATH_PATTERN, 1)
-    hour = F.regexp_extract(path, FORECAST_PATH_PATTERN, 2)
-    lead = F.regexp_extract(path, FORECAST_PATH_PATTERN, 3)
-    run_time = F.when(matched & (hour.cast("int") < 24), utc_hour_timestamp(date8, hour))
+    """struct(run_time timestamp, lead_hour int); NULL fields when the path does not parse.
+
+    The file name has a fixed width, so one anchored match on the path's tail
+    validates it and the fields are read at fixed offsets: a single cheap test
+    per row instead of one unanchored search per field.
+    """
+    tail = F.substring(path, -FORECAST_TAIL_LENGTH, FORECAST_TAIL_LENGTH)
+    n = F.length(path)
+    at_folder = (n == FORECAST_TAIL_LENGTH) | (
+        (n > FORECAST_TAIL_LENGTH) & (F.substring(path, -FORECAST_TAIL_LENGTH - 1, 1) == "/")
+    )
+    date8 = F.substring(tail, 5, 8)
+    hour = F.substring(tail, 31, 2)
+    lead = F.substring(tail, 59, 3)
+    ok = at_folder & tail.rlike(FORECAST_TAIL_PATTERN) & (hour.cast("int") < 24)
+    run_time = F.when(ok, utc_hour_timestamp(date8, hour))
     lead_hour = F.when(run_time.isNotNull(), lead.cast("int"))
     return F.struct(run_time.alias("run_time"), lead_hour.alias("lead_hour"))
 

@@ -99,19 +99,36 @@ def curve_segments(rating: DataFrame) -> DataFrame:
         F.lead("stage").over(w).alias("s_hi"),
         F.row_number().over(w).alias("_i"),
     )
-    # Flat steps (equal discharge at two stages) hold no flow and are left out.
-    inner = seq.filter(F.col("q_hi") > F.col("q_lo")).select(
-        *CURVE_KEY, "feature_id", "q_lo", "q_hi", "s_lo", "s_hi", F.lit(0).alias("clamped")
-    )
-    above = seq.filter(F.col("q_hi").isNull()).select(
-        *CURVE_KEY, "feature_id", F.col("q_lo"), F.lit(None).cast("double").alias("q_hi"),
-        F.col("s_lo"), F.col("s_lo").alias("s_hi"), F.lit(1).alias("clamped"),
-    )
-    below = seq.filter(F.col("_i") == 1).select(
-        *CURVE_KEY, "feature_id", F.lit(None).cast("double").alias("q_lo"), F.col("q_lo").alias("q_hi"),
-        F.col("s_lo"), F.col("s_lo").alias("s_hi"), F.lit(1).alias("clamped"),
+    # Every point yields at most three segments, built in one pass over the
+    # ordered points: the inner segment to the next point (flat steps, equal
+    # discharge at two stages, hold no flow and are left out), the open
+    # segment above the last point and the open segment below the first.
+    no_q = F.lit(None).cast("double")
+    inner = F.when(
+        F.col("q_hi") > F.col("q_lo"),
+        F.struct(F.col("q_lo").alias("lo"), F.col("q_hi").alias("hi"), F.col("s_lo").alias("a"),
+                 F.col("s_hi").alias("b"), F.lit(0).alias("clamped")),
+    )
+    above = F.when(
+        F.col("q_hi").isNull(),
+        F.struct(F.col("q_lo").alias("lo"), no_q.alias("hi"), F.col("s_lo").alias("a"),
+                 F.col("s_lo").alias("b"), F.lit(1).alias("clamped")),
+    )
+    below = F.when(
+        F.col("_i") == 1,
+        F.struct(no_q.alias("lo"), F.col("q_lo").alias("hi"), F.col("s_lo").alias("a"),
+                 F.col("s_lo").alias("b"), F.lit(1).alias("clamped")),
+    )
+    segs = F.filter(F.array(inner, above, below), lambda x: x.isNotNull())
+    return seq.select(*CURVE_KEY, "feature_id", F.explode(segs).alias("_g")).select(
+        *CURVE_KEY,
+        "feature_id",
+        F.col("_g.lo").alias("q_lo"),
+        F.col("_g.hi").alias("q_hi"),
+        F.col("_g.a").alias("s_lo"),
+        F.col("_g.b").alias("s_hi"),
+        F.col("_g.clamped").alias("clamped"),
     )
-    return inner.unionByName(above).unionByName(below)
 
 
 def stage_from_flow(flows: DataFrame, segments: DataFrame, keys: list[str]) -> DataFrame:
