@@ -65,6 +65,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "tract_flood_exposure": impact.tract_flood_exposure,
     "valley_regions": regions.valley_regions,
     "impact_regions": regions.impact_regions,
+    "valley_region_polygons": regions.valley_region_polygons,
     "depth_class_regions": regions.depth_class_regions,
     "extent_features_load": extents.extent_features_load,
     "extent_rings": extents.extent_rings,

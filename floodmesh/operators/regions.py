@@ -30,7 +30,8 @@ def runs(cells: DataFrame, keys: list[str], cls: str) -> DataFrame:
     w = Window.partitionBy(*keys, "row").orderBy("col")
     prev_col = F.lag("col").over(w)
     prev_cls = F.lag(cls).over(w)
-    starts = F.when((prev_col == F.col("col") - 1) & (prev_cls == F.col(cls)), 0).otherwise(1)
+    # A repeated cell (same column again) continues its run, so copies of a row never split it.
+    starts = F.when((prev_col >= F.col("col") - 1) & (prev_cls == F.col(cls)), 0).otherwise(1)
     tagged = cells.select(*keys, "row", "col", cls).withColumn("_s", starts).withColumn(
         "_rid", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
