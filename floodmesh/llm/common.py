@@ -6,6 +6,7 @@ import string
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
     """The same rows in batches that hold about ``limit`` bytes of text or a single row."""
     for batch in batches:
         total, start = 0, 0
-        for i, n in enumerate(pa.compute.binary_length(batch[column]).to_pylist()):
+        for i, n in enumerate(pc.binary_length(batch[column]).to_pylist()):
             if total and total + (n or 0) > limit:
                 yield batch.slice(start, i - start)
                 total, start = 0, i

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodmesh.llm import bpe, contamination, exact, language, lines, sharding, simhash, urls
+from floodmesh.llm import bpe, contamination, exact, language, lines, sharding, simhash, substrings, urls
 from floodmesh.session import write_round
 
 SITE_RULES = [
@@ -37,6 +37,13 @@ def training_part(docs: DataFrame) -> DataFrame:
     return docs.where((F.crc32(F.col("doc_id").cast("string")) % 3 != 1) & F.col("lang").isNotNull())
 
 
+def drop_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document before and after dropping passages of 20 words that also start earlier."""
+    docs = table(spark, folder, "documents")
+    kept = substrings.drop_passages(docs, substrings.repeated_passages(docs, 20))
+    return kept.select("doc_id", "n_words", "n_removed", sha256("kept_text").alias("kept_sha256"))
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from the training part. held_out marks the rest."""
     docs = table(spark, folder, "documents")
