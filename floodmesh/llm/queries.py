@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodmesh.llm import bpe, contamination, exact, language, lines, sharding, simhash, substrings, urls
+from floodmesh.llm import bpe, contamination, exact, language, lines, sharding, simhash, substrings, suffixes, urls
 from floodmesh.session import write_round
 
 SITE_RULES = [
@@ -70,6 +70,13 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     return urls.judge(table(spark, folder, "pages"), SITE_RULES)
 
 
+def drop_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document before and after dropping strings of 50 bytes that an earlier document holds."""
+    docs = table(spark, folder, "documents")
+    kept = suffixes.drop_strings(docs, suffixes.repeated_strings(docs, 50))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", sha256("kept").alias("kept_sha256"))
+
+
 def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document before and after dropping those that an earlier document holds."""
     docs = table(spark, folder, "documents").select("doc_id", "text")

@@ -68,9 +68,10 @@ class Words:
         self.minimiser = smallest_in_window(window_hashes(self.hashes, GRAM, BASES[1]), n - GRAM + 1)[:count] if count else np.zeros(0, np.uint64)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def keyed(docs: DataFrame, *others: str) -> DataFrame:
+    """What tells rows apart, doc (the integer doc_id) and text_hash, with the text and other columns."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST_ID)))
-    return docs.select(number.alias("doc"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
+    return docs.select(*others, number.alias("doc"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
 
 
 def repeated_passages(docs: DataFrame, n: int = 20) -> DataFrame:
@@ -82,7 +83,7 @@ def repeated_passages(docs: DataFrame, n: int = 20) -> DataFrame:
     document. Rows that share a doc_id are ordered by text_hash; identical rows
     are one document and don't count against each other.
     """
-    rows = _keyed(docs)
+    rows = keyed(docs)
     n_buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,6 +206,6 @@ def drop_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 kept.append(b" ".join(left).decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST_ID))).alias("doc"), F.xxhash64("text").alias("text_hash"))
+    rows = keyed(docs, "doc_id")
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.join(passages, ["doc", "text_hash"], "left").select("doc_id", "text", "spans").mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept_text string")
