@@ -138,10 +138,12 @@ def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchor_hashes(data: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Hash of every run of ``ANCHOR`` bytes; the common ones are larger than all others,
-    so they are an anchor only where there is nothing else."""
+    """Hash of every run of ``ANCHOR`` bytes, smaller where a word starts, so that anchors
+    lie farther apart. Common ones are larger than all others, so that they are an anchor
+    only where there is nothing else."""
     h = window_hashes(CODES[data], ANCHOR, BASES[0])
-    return (h >> np.uint64(1)) | (common[h & np.uint64(0xFFFF)].astype(np.uint64) << np.uint64(63))
+    rank = np.where(common[h & np.uint64(0xFFFF)], 2, data[: len(h)] != 32).astype(np.uint64)
+    return (h >> np.uint64(2)) | (rank << np.uint64(62))
 
 
 def pieces(texts: list[str | None], n: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -162,12 +164,15 @@ def pieces(texts: list[str | None], n: int, common: np.ndarray) -> tuple[np.ndar
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    plain = pickle.dumps(arrays, 5)
+    """Arrays of whole numbers as one compressed string; first bytes, second bytes and so on lie together."""
+    plain = pickle.dumps([(a.dtype.str, a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes()) for a in arrays], 5)
     return len(plain).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(plain, asbytes=True)
 
 
-def unpack(packed: bytes) -> tuple[np.ndarray, ...]:
-    return pickle.loads(pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True))
+def unpack(packed: bytes) -> list[np.ndarray]:
+    plain = pickle.loads(pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True))
+    sizes = [np.dtype(kind).itemsize for kind, _ in plain]
+    return [np.frombuffer(b, np.uint8).reshape(n, -1).T.copy().view(kind).ravel() if b else np.zeros(0, kind) for (kind, b), n in zip(plain, sizes, strict=True)]
 
 
 def touching(doc: np.ndarray, mark: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
@@ -179,6 +184,11 @@ def touching(doc: np.ndarray, mark: np.ndarray, start: np.ndarray, end: np.ndarr
     return [doc[new], mark[new], start[new], end[last]]
 
 
+def marked(docs: DataFrame, *others: str) -> DataFrame:
+    """``keyed`` with a short text_hash: it only tells rows with the same doc_id apart."""
+    return keyed(docs, *others).withColumn("text_hash", F.hash("text"))
+
+
 def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
     """Bytes that lie in a string of ``n`` bytes which also starts in a document with a smaller doc_id.
 
@@ -186,7 +196,7 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
     text_hash, spans (list of first byte and byte after the last; they may
     overlap). Rows that share a doc_id don't count against each other.
     """
-    rows = keyed(docs)
+    rows = marked(docs)
     n_buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,8 +206,8 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
 
     common = np.zeros(1 << 16, bool)
     often = heavy_values(rows.sample(0.02, seed=7).mapInArrow(sample, "anchor long"), "anchor", fraction=1.0)
-    for low in (0, 1):  # the lowest bit of a hash isn't part of an anchor
-        common[(np.array(often, np.int64) << 1 | low) & 0xFFFF] = True
+    for low in range(4):  # the lowest bits of a hash aren't part of an anchor
+        common[(np.array(often, np.int64) << 2 | low) & 0xFFFF] = True
 
     def parcels(waiting: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         """One string for each bucket: its pieces, and stretches already known to be repeated."""
@@ -211,7 +221,7 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
         bucket, known_bucket = (anchor[left] >> np.uint64(7)) % np.uint64(n_buckets), np.arange(len(known[0])) % n_buckets
         for b in np.union1d(bucket, known_bucket.astype(np.uint64)):
             p, k = left[bucket == b], known_bucket == b
-            key = ((anchor[p] >> np.uint64(7)) // np.uint64(n_buckets)).astype(np.uint32)
+            key = ((anchor[p] >> np.uint64(7)) // np.uint64(n_buckets)).astype(np.uint32) & np.uint32(0xFFFFFF)
             packed = pack(doc[p], mark[p], start[p].astype(np.int32), size[p].astype(np.int32), key, text[spread(at[p], size[p])], *(a[k] for a in known))
             yield pa.RecordBatch.from_arrays([pa.array([int(b)], pa.int64()), pa.array([packed], pa.binary())], ["bucket", "packed"])
 
@@ -231,7 +241,7 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
     def settle(group: pa.Table) -> pa.Table:
         return spans_of(group["packed"].to_pylist(), n, common)
 
-    found = rows.mapInArrow(send, "bucket long, packed binary").groupBy("bucket").applyInArrow(settle, "doc long, text_hash long, start int, end int")
+    found = rows.mapInArrow(send, "bucket long, packed binary").groupBy("bucket").applyInArrow(settle, "doc long, text_hash int, start int, end int")
     return found.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
@@ -313,11 +323,16 @@ def agree_in_half(data: np.ndarray, size: np.ndarray, group: np.ndarray, n: int,
 def drop_strings(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """Every row of ``docs`` without these spans: doc_id, n_bytes, n_removed, n_spans, kept (UTF-8 bytes, which a cut may split)."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            texts = [pack(np.frombuffer((t or "").encode("utf-8", "surrogatepass"), np.uint8)) for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["doc"], batch["text_hash"], pa.array(texts, pa.binary())], ["doc_id", "doc", "text_hash", "packed"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "packed", SLICE):
             total, removed, runs, kept = [], [], [], []
-            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-                data = (text or "").encode("utf-8", "surrogatepass")
+            for packed, spans in zip(batch["packed"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+                data = unpack(packed)[0].tobytes()
                 left, upto, n_runs = [], 0, 0
                 for s in sorted(spans or [], key=lambda s: s["start"]):
                     n_runs += s["start"] > upto or not n_runs
@@ -331,6 +346,7 @@ def drop_strings(docs: DataFrame, repeated: DataFrame) -> DataFrame:
             columns = [batch["doc_id"], *(pa.array(c, pa.int64()) for c in (total, removed, runs)), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = keyed(docs, "doc_id")
+    rows = marked(docs, "doc_id")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.join(repeated, ["doc", "text_hash"], "left").select("doc_id", "text", "spans").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    packed = rows.mapInArrow(shrink, f"doc_id {kind}, doc long, text_hash int, packed binary")
+    return packed.join(repeated, ["doc", "text_hash"], "left").select("doc_id", "packed", "spans").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
