@@ -27,7 +27,7 @@ ANCHOR = 12  # bytes of an anchor
 BUCKET_BYTES = 8_000_000
 SLICE = 500_000
 PACKED = 8_000_000  # text cut into pieces before they are packed for the buckets
-SORTED = 250_000  # bytes of pieces in one suffix array
+SORTED = 25_000  # bytes of pieces in one suffix array, few enough for the processor's cache
 CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASES[1]))
 INVERSE = pow(BASES[0], -1, 1 << 64)
 
@@ -193,8 +193,8 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
     """Bytes that lie in a string of ``n`` bytes which also starts in a document with a smaller doc_id.
 
     Result: doc (the integer doc_id, the largest number for a row without one),
-    text_hash, spans (list of first byte and byte after the last; they may
-    overlap). Rows that share a doc_id don't count against each other.
+    text_hash, spans (list of numbers, each the first byte times 2**32 plus the
+    byte after the last; they may overlap). Rows that share a doc_id don't count against each other.
     """
     rows = marked(docs)
     n_buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
@@ -241,8 +241,8 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
     def settle(group: pa.Table) -> pa.Table:
         return spans_of(group["packed"].to_pylist(), n, common)
 
-    found = rows.mapInArrow(send, "bucket long, packed binary").groupBy("bucket").applyInArrow(settle, "doc long, text_hash int, start int, end int")
-    return found.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = rows.mapInArrow(send, "bucket long, packed binary").groupBy("bucket").applyInArrow(settle, "doc long, text_hash int, span long")
+    return found.groupBy("doc", "text_hash").agg(F.collect_list("span").alias("spans"))
 
 
 def spans_of(packed: list[bytes], n: int, common: np.ndarray) -> pa.Table:
@@ -270,7 +270,7 @@ def spans_of(packed: list[bytes], n: int, common: np.ndarray) -> pa.Table:
         copy, offset = by_number[spread(first_copy[piece], times)], np.repeat(offset, times)
         found.append(touching(doc[copy], mark[copy], start[copy] + offset, start[copy] + offset + n))
     doc, mark, start, end = merged(found)
-    return pa.table({"doc": doc, "text_hash": mark, "start": start.astype(np.int32), "end": end.astype(np.int32)})
+    return pa.table({"doc": doc, "text_hash": mark, "span": (start << 32) + end})
 
 
 def alike(text: np.ndarray, at: np.ndarray, size: np.ndarray, key: np.ndarray, doc: np.ndarray, n: int, common: np.ndarray) -> Iterator[np.ndarray]:
@@ -284,7 +284,7 @@ def alike(text: np.ndarray, at: np.ndarray, size: np.ndarray, key: np.ndarray, d
     group = np.repeat(np.arange(len(opens)), np.diff(np.r_[opens, len(key)]))
     several = np.flatnonzero((np.minimum.reduceat(doc, opens) != np.maximum.reduceat(doc, opens))[group])
     for part in in_parts(several, group, size, 8 * SORTED):
-        stays = part[agree_in_half(text[spread(at[part], size[part])], size[part], group[part], n, common)]
+        stays = part[agree_nearly(text[spread(at[part], size[part])], size[part], group[part], n, common)]
         yield from in_parts(stays, group, size, SORTED)
 
 
@@ -296,11 +296,12 @@ def in_parts(chosen: np.ndarray, group: np.ndarray, size: np.ndarray, limit: int
         yield from np.split(chosen, last[:-1][np.diff(full) != 0] + 1)
 
 
-def agree_in_half(data: np.ndarray, size: np.ndarray, group: np.ndarray, n: int, common: np.ndarray) -> np.ndarray:
+def agree_nearly(data: np.ndarray, size: np.ndarray, group: np.ndarray, n: int, common: np.ndarray) -> np.ndarray:
     """Whether each piece agrees with another of its group around their anchor.
 
-    A string of ``n`` bytes holds its anchor and at least half of its other
-    bytes on one side of it, so pieces that share none of that share no string.
+    A string of ``n`` bytes holds its anchor and so many bytes before and after
+    it. With the bytes before rounded down to a quarter of all others, four
+    stretches are left, and pieces that share none of them share no string.
     """
     begin, runs = np.cumsum(size) - size, size - ANCHOR + 1
     hashes = anchor_hashes(data, common)
@@ -308,14 +309,17 @@ def agree_in_half(data: np.ndarray, size: np.ndarray, group: np.ndarray, n: int,
     place = spread(begin, runs)
     found = hashes[place] == np.repeat(anchor, runs)
     place, piece = place[found], np.repeat(np.arange(len(size)), runs)[found]
-    side = (n - ANCHOR + 1) // 2
+    others = n - ANCHOR
+    quarter = -(-others // 4)
     stays = np.zeros(len(size), bool)
-    for first in (place - side, place):
-        fits = (first >= begin[piece]) & (first + ANCHOR + side <= (begin + size)[piece])
+    for before in range(0, others + 1, quarter):
+        length = ANCHOR + max(others - quarter + 1, before)
+        first = place - before
+        fits = (first >= begin[piece]) & (first + length <= (begin + size)[piece])
         p = piece[fits]
-        half = content_hashes(data, first[fits], ANCHOR + side)
-        order = np.lexsort((half, group[p]))
-        same = (half[order][1:] == half[order][:-1]) & (group[p][order][1:] == group[p][order][:-1])
+        stretch = content_hashes(data, first[fits], length)
+        order = np.lexsort((stretch, group[p]))
+        same = (stretch[order][1:] == stretch[order][:-1]) & (group[p][order][1:] == group[p][order][:-1])
         stays[p[order[1:][same]]] = stays[p[order[:-1][same]]] = True
     return stays
 
@@ -334,10 +338,10 @@ def drop_strings(docs: DataFrame, repeated: DataFrame) -> DataFrame:
             for packed, spans in zip(batch["packed"].to_pylist(), batch["spans"].to_pylist(), strict=True):
                 data = unpack(packed)[0].tobytes()
                 left, upto, n_runs = [], 0, 0
-                for s in sorted(spans or [], key=lambda s: s["start"]):
-                    n_runs += s["start"] > upto or not n_runs
-                    left.append(data[upto : s["start"]])
-                    upto = max(upto, s["end"])
+                for start, end in sorted(divmod(s, 1 << 32) for s in spans or []):
+                    n_runs += start > upto or not n_runs
+                    left.append(data[upto:start])
+                    upto = max(upto, end)
                 left.append(data[upto:])
                 kept.append(b"".join(left))
                 total.append(len(data))
