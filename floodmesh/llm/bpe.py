@@ -26,7 +26,8 @@ from floodmesh.llm.common import slices
 # White space by Unicode's White_Space property.
 WHITE = "\t\n\x0b\x0c\r\x85\xa0                　"
 LAST = 1 << 40
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
+MEMO_ARCS = 300_000
 
 
 def byte_symbols() -> list[str]:
@@ -87,7 +88,7 @@ class Automaton:
         key = (state, arc)
         known = self.arcs.get(key)
         if known is None:
-            if len(self.arcs) > 2_000_000:
+            if len(self.arcs) > MEMO_ARCS:
                 self.arcs.clear()
             known = self.arcs[key] = self._follows(state, arc)
         return known

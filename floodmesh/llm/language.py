@@ -78,7 +78,7 @@ def train(labelled: DataFrame, max_documents: int = 6000) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Occurrences of triples, and after them of scripts, in each language."""
         totals = np.zeros((len(languages), TRIPLES + len(NAMES)), np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1_000_000):
             for lang, texts in batch.to_pandas().groupby("lang")["text"]:
                 if words := WORDS.findall("\n".join(texts).lower()):
                     n = totals[languages.index(lang)]
@@ -150,7 +150,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 6.0) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=8_000_000):
             found = [WORDS.findall((t or "").lower()) if known.languages else [] for t in batch["text"].to_pylist()]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             codes, words = pd.factorize(np.array([w for ws in found for w in ws], object))
