@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Path of a short-range channel lead file: date folder, cycle hour, lead hour.
-FORECAST_PATH_PATTERN = r"(?:^|/)nwm\.(\d{8})/short_range/nwm\.t(\d{2})z\.short_range\.channel_rt\.f(\d{3})\.conus\.nc$"
-# The same path's fixed-width tail (date folder and file name): 70 characters.
+# The fixed-width tail of the path (date folder and file name): 70 characters.
 FORECAST_TAIL_PATTERN = r"^nwm\.\d{8}/short_range/nwm\.t\d{2}z\.short_range\.channel_rt\.f\d{3}\.conus\.nc$"
 FORECAST_TAIL_LENGTH = 70
 # File name alone, as linked from an index page.

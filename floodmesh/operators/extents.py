@@ -195,10 +195,14 @@ def _grid_edges(good: DataFrame, watersheds: DataFrame) -> DataFrame:
     return vector.segments(pairs, "geometry", [*FEATURE_KEY, *raster.GRID_COLS])
 
 
-def wet_cells(good: DataFrame, watersheds: DataFrame) -> DataFrame:
-    """(snapshot_time, huc, row, col) of grid cells whose centre is inside or on some feature."""
+def wet_cells(good: DataFrame, watersheds: DataFrame, by_part: bool = True) -> DataFrame:
+    """(snapshot_time, huc, row, col) of grid cells whose centre is inside or on some feature.
+
+    The even-odd rule runs over the rings of each part, or with ``by_part``
+    false over all rings of a feature, where parts that overlap cancel out.
+    """
     segs = _grid_edges(good, watersheds)
-    cells = vector.centre_cells(segs, ["snapshot_time", "objectid", "part", *raster.GRID_COLS])
+    cells = vector.centre_cells(segs, ["snapshot_time", "objectid", *(["part"] if by_part else []), *raster.GRID_COLS])
     return cells.select("snapshot_time", "huc", "row", "col").distinct()
 
 

@@ -202,9 +202,14 @@ def cycle_completeness(rows: DataFrame, n_leads: int = SHORT_RANGE_LEADS) -> Dat
     )
 
 
-def latest_ingested_at(raw: DataFrame) -> dt.datetime | None:
-    """The newest ingested_at of the table: one scalar to the driver."""
-    return raw.agg(F.max("ingested_at").alias("m")).first()["m"]
+def default_as_of(rows: DataFrame) -> dt.datetime | None:
+    """The latest arrival that came within the lookback after its own cycle: one scalar to the driver.
+
+    A file that lands later than that says nothing about the newest cycle.
+    """
+    landed, run = F.col("ingested_at"), F.col("run_time")
+    timely = rows.filter((landed >= run) & (landed < add_hours(run, F.lit(CYCLE_LOOKBACK_HOURS))))
+    return timely.agg(F.max("ingested_at").alias("m")).first()["m"]
 
 
 def cycle_candidates(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_SLICES = 64
 GRID_COLS = ["huc", "epsg", "x0", "y0", "dx", "dy", "n_rows", "n_cols"]
 
 
@@ -28,6 +29,21 @@ def valid_dem(terrain: DataFrame) -> DataFrame:
     return dem(terrain).filter(F.col("elevation").isNotNull())
 
 
+def on_grid(cells: DataFrame, facts: DataFrame) -> DataFrame:
+    """Cells (huc, row, ...) with the columns of their watershed; ``facts`` has one row per huc.
+
+    The small table is repeated once per slice of rows and joined on huc and
+    slice. If that join shuffles, a large watershed is spread over many tasks,
+    and a later aggregate by cell cannot reuse a partitioning by huc alone.
+    """
+    sliced = facts.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(ROW_SLICES - 1))))
+    return (
+        cells.withColumn("_slice", F.pmod(F.col("row"), F.lit(ROW_SLICES)))
+        .join(sliced, ["huc", "_slice"])
+        .drop("_slice")
+    )
+
+
 def inside_grid(row: Column, col: Column) -> Column:
     return (row >= 0) & (row < F.col("n_rows")) & (col >= 0) & (col < F.col("n_cols"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmesh.operators.raster import on_grid
+
 
 def resample_nearest(cells: DataFrame, grid: DataFrame, factor: int = 3, value: str = "elevation") -> DataFrame:
     """Coarsen by ``factor``: target (i, j) takes the source cell under its centre.
@@ -22,7 +24,7 @@ def resample_nearest(cells: DataFrame, grid: DataFrame, factor: int = 3, value:
     i = ((F.col("row") - mid) / factor).cast("int")
     j = ((F.col("col") - mid) / factor).cast("int")
     return (
-        src.join(g, "huc")
+        on_grid(src, g)
         .select("huc", i.alias("row"), j.alias("col"), F.col(value).alias(value), "n_rows", "n_cols")
         .filter(
             (F.col("row") >= 0) & (F.col("row") < F.floor(F.col("n_rows") / factor))
@@ -54,14 +56,11 @@ def warp_bilinear(cells: DataFrame, grid: DataFrame, value: str = "elevation") -
         ((F.col("t.a") == 0) & (F.col("t.b") == 0)).alias("is_self"),
     )
     g = grid.select("huc", "n_rows", "n_cols")
-    return (
-        sent.join(g, "huc")
-        .filter((F.col("row") >= 0) & (F.col("row") < F.col("n_rows") - 1) & (F.col("col") >= 0) & (F.col("col") < F.col("n_cols") - 1))
-        .groupBy("huc", "row", "col")
-        .agg(
-            (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("value"),
-            F.max(F.col("is_self").cast("int")).alias("_self"),
-        )
-        .filter(F.col("_self") == 1)
-        .select("huc", "row", "col", "value")
+    means = (
+        sent.groupBy("huc", "row", "col")
+        .agg((F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("value"), F.bool_or("is_self").alias("_self"))
+        .filter("_self")
     )
+    return on_grid(means, g).filter(
+        (F.col("row") >= 0) & (F.col("row") < F.col("n_rows") - 1) & (F.col("col") >= 0) & (F.col("col") < F.col("n_cols") - 1)
+    ).select("huc", "row", "col", "value")

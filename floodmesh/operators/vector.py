@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodmesh.functions.geometry import EPS, close_ring, ring_edges
+from floodmesh.functions.geometry import EPS, close_ring, ring_edges, ring_signed_area
 
 # Default tile size (degrees) of the spatial bucket join.
 DEFAULT_TILE = 0.01
@@ -230,25 +230,80 @@ def _point_segment_dist(px, py, ax, ay, bx, by) -> Column:
     return F.hypot(px - (ax + t * dx), py - (ay + t * dy))
 
 
+def _directed_edges(polygons: DataFrame, geom: str, id_col: str) -> DataFrame:
+    """Edges (x1, y1, x2, y2) with the interior on their left, and the vertex after each (x3, y3).
+
+    The first ring of a part runs counter-clockwise and its holes clockwise;
+    repeated vertices are dropped.
+    """
+    parts = polygons.select(F.col(id_col).alias("a"), F.explode(F.col(geom)["parts"]).alias("_p"))
+    rings = parts.select("a", F.posexplode("_p").alias("ring", "_r")).select("a", "ring", close_ring(F.col("_r")).alias("_r"))
+    rings = rings.withColumn("_r", F.filter("_r", lambda p, i: (i == 0) | (p != F.get("_r", i - 1))))
+    forward = (ring_signed_area(F.col("_r")) > 0) == (F.col("ring") == 0)
+    edges = rings.select("a", ring_edges(F.when(forward, F.col("_r")).otherwise(F.reverse("_r"))).alias("_e")).filter(F.size("_e") > 0)
+    following = F.concat(F.slice("_e", 2, F.size("_e")), F.slice("_e", 1, 1))
+    return edges.select("a", F.inline(F.zip_with("_e", following, lambda e, n: F.struct(
+        e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"), e["y2"].alias("y2"),
+        n["x2"].alias("x3"), n["y2"].alias("y3"),
+    ))))
+
+
+def _left_of(ux, uy, vx, vy) -> Column:
+    """Direction v turns left from u, by more than rounding of the coordinates explains."""
+    return ux * vy - uy * vx > 2 * EPS * F.greatest(F.hypot(ux, uy), F.hypot(vx, vy))
+
+
+def _enters(edge, other) -> Column:
+    """From a contact with ``other``, ``edge`` runs into the interior of the other polygon.
+
+    ``edge``: x1, y1, x2, y2. ``other``: the same with the following vertex,
+    interior on the left. A contact inside the other edge asks for its left
+    side; one at its end asks for the angle between it and the following edge.
+    """
+    u1, v1, u2, v2, u3, v3 = other
+    found = F.lit(False)
+    for px, py, qx, qy in (edge, (*edge[2:], *edge[:2])):
+        dx, dy = qx - px, qy - py
+        ax, ay, bx, by = u3 - u2, v3 - v2, u1 - u2, v1 - v2
+        after, before = _left_of(ax, ay, dx, dy), _left_of(dx, dy, bx, by)
+        in_angle = F.when(_left_of(ax, ay, bx, by), after & before).otherwise(after | before)
+        at_end = F.hypot(px - u2, py - v2) <= EPS
+        at_start = F.hypot(px - u1, py - v1) <= EPS
+        on_edge = _point_segment_dist(px, py, u1, v1, u2, v2) <= EPS
+        found = found | (at_end & in_angle) | (on_edge & ~at_end & ~at_start & _left_of(u2 - u1, v2 - v1, dx, dy))
+    return found
+
+
+def _run_together(edge, other) -> Column:
+    """Two edges that touch share a stretch and have their interiors on the same side of it."""
+    x1, y1, x2, y2 = edge
+    u1, v1, u2, v2 = other
+    ex, ey, fx, fy = x2 - x1, y2 - y1, u2 - u1, v2 - v1
+    length = F.hypot(fx, fy)
+    start = ((x1 - u1) * fx + (y1 - v1) * fy) / length
+    end = ((x2 - u1) * fx + (y2 - v1) * fy) / length
+    parallel = ~_left_of(ex, ey, fx, fy) & ~_left_of(fx, fy, ex, ey)
+    return parallel & (F.least(end, length) - F.greatest(start, F.lit(0.0)) > 2 * EPS)
+
+
 def touching_pairs(polygons: DataFrame, id_col: str, geom: str, tile: float = DEFAULT_TILE) -> DataFrame:
     """Ordered pairs (id, neighbor) of polygons whose boundaries meet while their interiors do not.
 
     Edges are bucketed by tile and joined within tiles; two edges meet when
-    they come within EPS. A pair is dropped when two of its edges cross
-    properly (interiors overlap). A shared corner is enough to touch.
+    they come within EPS, so a shared corner is enough to touch. Interiors
+    overlap when two edges cross, when an edge runs from a contact into the
+    other polygon, or when both polygons lie on the same side of a shared
+    stretch (a polygon inside another, or equal to it).
     """
-    segs = segments(polygons, geom, [id_col]).select(
-        F.col(id_col).alias("a"), "x1", "y1", "x2", "y2",
+    segs = _directed_edges(polygons, geom, id_col).select(
+        "*",
         F.least("x1", "x2").alias("min_x"), F.greatest("x1", "x2").alias("max_x"),
         F.least("y1", "y2").alias("min_y"), F.greatest("y1", "y2").alias("max_y"),
     )
-    other = segs.select(
-        F.col("a").alias("b"), F.col("x1").alias("u1"), F.col("y1").alias("v1"), F.col("x2").alias("u2"), F.col("y2").alias("v2"),
-        "min_x", "max_x", "min_y", "max_y",
-    )
+    other = segs.withColumnsRenamed({"a": "b", "x1": "u1", "y1": "v1", "x2": "u2", "y2": "v2", "x3": "u3", "y3": "v3"})
     pairs = envelope_pairs(segs, other, tile).filter(F.col("a") < F.col("b"))
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    u1, v1, u2, v2 = F.col("u1"), F.col("v1"), F.col("u2"), F.col("v2")
+    e = x1, y1, x2, y2 = [F.col(c) for c in ("x1", "y1", "x2", "y2")]
+    f = u1, v1, u2, v2 = [F.col(c) for c in ("u1", "v1", "u2", "v2")]
     dist = F.least(
         _point_segment_dist(x1, y1, u1, v1, u2, v2),
         _point_segment_dist(x2, y2, u1, v1, u2, v2),
@@ -259,10 +314,12 @@ def touching_pairs(polygons: DataFrame, id_col: str, geom: str, tile: float = DE
     o2 = _orient(x1, y1, x2, y2, u2, v2)
     o3 = _orient(u1, v1, u2, v2, x1, y1)
     o4 = _orient(u1, v1, u2, v2, x2, y2)
-    proper = (o1 * o2 < 0) & (o3 * o4 < 0) & (dist > F.lit(EPS))
-    tested = pairs.select("a", "b", ((dist <= F.lit(EPS)) | proper).alias("meet"), proper.alias("cross"))
-    agg = tested.groupBy("a", "b").agg(F.max(F.col("meet").cast("int")).alias("meet"), F.max(F.col("cross").cast("int")).alias("cross"))
-    one_way = agg.filter((F.col("meet") == 1) & (F.col("cross") == 0)).select("a", "b")
-    return one_way.select(F.col("a").alias(id_col), F.col("b").alias("neighbor")).unionByName(
-        one_way.select(F.col("b").alias(id_col), F.col("a").alias("neighbor"))
-    )
+    crossing = (o1 * o2 < 0) & (o3 * o4 < 0)
+    met = pairs.withColumn("near", dist <= EPS).withColumn("crossing", crossing).filter("near or crossing")
+    inside = _enters(e, [*f, F.col("u3"), F.col("v3")]) | _enters(f, [*e, F.col("x3"), F.col("y3")]) | _run_together(e, f)
+    overlap = F.when(F.col("near"), inside).otherwise(F.lit(True))
+    one_way = met.select("a", "b", overlap.alias("overlap")).groupBy("a", "b").agg(F.bool_or("overlap").alias("overlap")).filter("not overlap")
+    return one_way.select(F.explode(F.array(
+        F.struct(F.col("a").alias(id_col), F.col("b").alias("neighbor")),
+        F.struct(F.col("b").alias(id_col), F.col("a").alias("neighbor")),
+    )).alias("p")).select("p.*")

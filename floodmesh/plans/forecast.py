@@ -60,11 +60,10 @@ def cycle_completeness(spark: SparkSession, root: str) -> DataFrame:
 def latest_cycle(
     spark: SparkSession, root: str, as_of: dt.datetime | None = None, min_leads: int = 1
 ) -> DataFrame:
-    """The newest cycle available at ``as_of`` (default: the latest ingestion) within 24 hours."""
-    raw = read_table(spark, root, "flow_forecast")
+    """The newest cycle available at ``as_of`` (default: the latest timely arrival) within 24 hours."""
+    rows = _rows(spark, root)
     if as_of is None:
-        as_of = forecast.latest_ingested_at(raw)
-    rows = forecast.forecast_rows(raw)
+        as_of = forecast.default_as_of(rows)
     if as_of is None:
         return rows.select("run_time", F.lit(0).alias("n_leads")).limit(0)
     return forecast.latest_cycle(rows, as_of, min_leads)

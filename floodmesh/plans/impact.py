@@ -45,10 +45,9 @@ def _empty_cells(spark: SparkSession) -> DataFrame:
 
 def newest_cycle(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> tuple[DataFrame, dt.datetime | None]:
     """Rows available at ``as_of`` and the newest usable cycle (None when there is none)."""
-    raw = read_table(spark, root, "flow_forecast")
+    rows = forecast.forecast_rows(read_table(spark, root, "flow_forecast"))
     if as_of is None:
-        as_of = forecast.latest_ingested_at(raw)
-    rows = forecast.forecast_rows(raw)
+        as_of = forecast.default_as_of(rows)
     if as_of is None:
         return rows, None
     rows = rows.filter(F.col("ingested_at") <= F.lit(as_of).cast("timestamp"))

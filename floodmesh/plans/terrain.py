@@ -26,7 +26,7 @@ def terrain_stats(spark: SparkSession, root: str) -> DataFrame:
 def describe_rasters(spark: SparkSession, root: str) -> DataFrame:
     """Grid properties of every watershed raster plus cell, outside and branch counts."""
     g = _grid(spark, root)
-    t = _terrain(spark, root).join(g.select("huc", "n_rows", "n_cols"), "huc")
+    t = raster.on_grid(_terrain(spark, root), g.select("huc", "n_rows", "n_cols"))
     counts = t.groupBy("huc").agg(
         F.countDistinct(F.struct("row", "col")).alias("cells"),
         F.sum(F.when(raster.inside_grid(F.col("row"), F.col("col")), 0).otherwise(1)).cast("long").alias("outside"),

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "floodmesh") -> SparkSession:
     """A local session with adaptive execution on and the UI off.
 
-    Joins are broadcast only on sizes measured at run time: the static
-    estimate of a Parquet scan is its compressed file size, which can be ten
-    times smaller than the rows it holds, so static broadcasting is off and
-    adaptive execution converts a join once a side's real size is known.
+    The static estimate of a Parquet scan is its compressed file size, which
+    can be ten times smaller than the rows it holds; the compression factor
+    corrects for that, so only tables that are small in memory are broadcast
+    up front. Adaptive execution converts other joins on measured sizes.
     """
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -23,7 +23,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "flood
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.autoBroadcastJoinThreshold", "32MB")
+        .config("spark.sql.sources.fileCompressionFactor", "10")
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

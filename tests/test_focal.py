@@ -1,5 +1,7 @@
 """Stencils against brute-force NumPy versions, at edges and holes."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -108,3 +110,21 @@ def test_bilinear_quarter_shift(spark, surface):
                 continue
             taps = [(w, surface[i + a, j + b]) for a, b, w in wts if not np.isnan(surface[i + a, j + b])]
             assert got[(i, j)] == pytest.approx(sum(w * v for w, v in taps) / sum(w for w, _ in taps))
+
+
+def test_no_aggregate_works_on_whole_watersheds(spark, surface):
+    """Even where no table is broadcast, cells are never dealt to tasks by watershed alone."""
+    cells, grid = _cells(spark, surface), _grid(spark, *surface.shape)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (
+            focal.focal_mean(cells, grid), focal.low_pass(cells, grid), focal.gaussian_smooth(cells, grid),
+            focal.slope_percent(cells, grid, "value"), resample.warp_bilinear(cells, grid, "value"),
+        ):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "hashpartitioning(huc" in plan and not re.search(r"hashpartitioning\(huc#\d+, \d+\)", plan)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

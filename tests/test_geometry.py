@@ -111,6 +111,40 @@ def test_touching_pairs_on_a_block_with_t_junction(spark):
     assert all((b, a) in pairs for a, b in pairs)
 
 
+def _box(x, y, w, h):
+    return [(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)]
+
+
+# Pairs of polygons (lists of rings), and whether they touch without sharing area.
+CONTACTS = {
+    "equal": ([_box(0, 0, 4, 4)], [_box(0, 0, 4, 4)[::-1]], False),
+    "inside, sharing part of an edge": ([_box(0, 0, 4, 4)], [_box(1, 0, 1, 1)], False),
+    "inside, touching with one corner": ([_box(0, 0, 4, 4)], [[(0, 2), (1, 1), (1, 3), (0, 2)]], False),
+    "inside, without contact": ([_box(0, 0, 4, 4)], [_box(1, 1, 1, 1)], False),
+    "filling the hole": ([_box(0, 0, 4, 4), _box(1, 1, 2, 2)], [_box(1, 1, 2, 2)], True),
+    "in the hole, at one corner": ([_box(0, 0, 4, 4), _box(1, 1, 2, 2)], [[(1, 1), (2, 1.5), (1.5, 2), (1, 1)]], True),
+    "across the hole's edge": ([_box(0, 0, 4, 4), _box(1, 1, 2, 2)], [_box(0.5, 1, 1, 1)], False),
+    "crossing through corners": ([[(0, 0), (2, 2), (0, 4), (-2, 2), (0, 0)]], [_box(0, 0, 4, 4)], False),
+    "one shared corner": ([_box(0, 0, 1, 1)], [_box(1, 1, 1, 1)], True),
+    "corner on an edge": ([_box(0, 0, 4, 4)], [[(4, 2), (5, 1), (5, 3), (4, 2)]], True),
+    "notch filled exactly": ([[(0, 0), (4, 0), (4, 4), (2, 2), (0, 4), (0, 0)]], [[(0, 4), (2, 2), (4, 4), (0, 4)]], True),
+    "notch overfilled": ([[(0, 0), (4, 0), (4, 4), (2, 2), (0, 4), (0, 0)]], [[(0, 4), (2, 1), (4, 4), (0, 4)]], False),
+}
+
+
+def test_touching_needs_contact_without_common_area(spark):
+    rows = []
+    for k, (a, b, _) in enumerate(CONTACTS.values()):
+        shift = 100.0 * k
+        for fid, rings in ((2 * k, a), (2 * k + 1, b)):
+            rows.append((fid, _geom([[(float(x) + shift, float(y)) for x, y in ring] for ring in rings])))
+    df = spark.createDataFrame(rows, f"fid long, geometry {GEOMETRY.simpleString()}")
+    pairs = {(r.fid, r.neighbor) for r in vector.touching_pairs(df, "fid", "geometry", tile=1.0).collect()}
+    got = {name: (2 * k, 2 * k + 1) in pairs for k, name in enumerate(CONTACTS)}
+    assert got == {name: touch for name, (_, _, touch) in CONTACTS.items()}
+    assert all((b, a) in pairs for a, b in pairs)
+
+
 def _edges(*rings):
     out = []
     for ring in rings:
