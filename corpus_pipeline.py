@@ -22,12 +22,16 @@ def _same_row(other_id: str, other_hash: str):
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents go that have no letter, or no language that holds half of their words.
+    """Documents go that have no letter, or whose language stays undetermined.
 
-    The languages are learnt from the labelled documents among them.
+    The languages are learnt from the labelled documents among them. Without
+    any label there is nothing to judge by, and every text with a letter stays.
     """
-    found = language.identify(docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("hash"))), language.train(docs))
-    rejected = found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < 0.5))
+    model = language.train(docs.where(F.col("lang") != language.UNDETERMINED))
+    if not model.languages:
+        return language.with_letters(docs)
+    found = language.identify(docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("hash"))), model)
+    rejected = found.where(F.col("lang_pred") == language.UNDETERMINED)
     rejected = rejected.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.hash").alias("_hash"))
     return docs.join(rejected, _same_row("_id", "_hash"), "left_anti")
 

@@ -136,6 +136,16 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.n
     return labels
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows whose text has a word to identify a language by."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array([WORDS.search(t or "") is not None for t in batch["text"].to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def identify(docs: DataFrame, model: LanguageModel, penalty: float = 6.0) -> DataFrame:
     """Language and spans of each whole text.
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from floodmesh.llm import bpe, contamination, exact, language, lines, queries, sharding, simhash, substrings, suffixes, urls
 from tests.llm import plain
 
@@ -170,6 +171,20 @@ def test_language_of_held_out_texts_and_spans(spark):
     assert got[2].score == 0 and got[0].score == 1
 
 
+def test_language_stage_keeps_every_text_with_letters(spark):
+    words = {"en": "the house with their friends", "es": "perro gata fueron lloviendo mucho", "de": "zwischen schöne Häuser große Straße"}
+    mixed = " ".join(" ".join([text] * 4) for text in words.values())
+    labelled = [(i, " ".join([text] * 9), lang) for i, (lang, text) in enumerate(words.items())]
+    rows = [*labelled, (3, mixed, None), (4, "12 34", "en"), (5, None, "en"), (6, "", None), (None, "house", None)]
+    for label in (lambda lang: lang, lambda lang: None, lambda lang: "und"):
+        docs = spark.createDataFrame([(i, text, label(lang)) for i, text, lang in rows], "doc_id long, text string, lang string")
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3, None}
+    scores = {r.doc_id: r.score for r in language.identify(docs, language.train(spark.createDataFrame(labelled, "doc_id long, text string, lang string"))).collect()}
+    assert scores[3] < 0.5
+
+
 OPERATORS = {
     "windows": lambda d: substrings.drop_passages(d, substrings.repeated_passages(d)),
     "bytes": lambda d: suffixes.drop_strings(d, suffixes.repeated_strings(d)),
