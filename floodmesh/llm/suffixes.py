@@ -184,11 +184,6 @@ def touching(doc: np.ndarray, mark: np.ndarray, start: np.ndarray, end: np.ndarr
     return [doc[new], mark[new], start[new], end[last]]
 
 
-def marked(docs: DataFrame, *others: str) -> DataFrame:
-    """``keyed`` with a short text_hash: it only tells rows with the same doc_id apart."""
-    return keyed(docs, *others).withColumn("text_hash", F.hash("text"))
-
-
 def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
     """Bytes that lie in a string of ``n`` bytes which also starts in a document with a smaller doc_id.
 
@@ -196,7 +191,7 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
     text_hash, spans (list of numbers, each the first byte times 2**32 plus the
     byte after the last; they may overlap). Rows that share a doc_id don't count against each other.
     """
-    rows = marked(docs)
+    rows = keyed(docs)
     n_buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +236,7 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
     def settle(group: pa.Table) -> pa.Table:
         return spans_of(group["packed"].to_pylist(), n, common)
 
-    found = rows.mapInArrow(send, "bucket long, packed binary").groupBy("bucket").applyInArrow(settle, "doc long, text_hash int, span long")
+    found = rows.mapInArrow(send, "bucket long, packed binary").groupBy("bucket").applyInArrow(settle, "doc long, text_hash long, span long")
     return found.groupBy("doc", "text_hash").agg(F.collect_list("span").alias("spans"))
 
 
@@ -350,7 +345,7 @@ def drop_strings(docs: DataFrame, repeated: DataFrame) -> DataFrame:
             columns = [batch["doc_id"], *(pa.array(c, pa.int64()) for c in (total, removed, runs)), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = marked(docs, "doc_id")
+    rows = keyed(docs, "doc_id")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    packed = rows.mapInArrow(shrink, f"doc_id {kind}, doc long, text_hash int, packed binary")
+    packed = rows.mapInArrow(shrink, f"doc_id {kind}, doc long, text_hash long, packed binary")
     return packed.join(repeated, ["doc", "text_hash"], "left").select("doc_id", "packed", "spans").mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -67,6 +67,16 @@ def test_repeated_bytes(spark, folder, docs):
     assert sum(v[1] > 0 for v in want.values()) > 8
 
 
+def test_repeated_bytes_of_rows_without_doc_id(spark):
+    """The last two texts, made up for this test, have the same 32-bit hash."""
+    passage = "a passage that an earlier document holds, with more than fifty bytes "
+    own = "words of its own that stand nowhere else in this small table of texts 165592"
+    docs = spark.createDataFrame([(1, passage), (None, passage + "3868"), (None, own)], "doc_id long, text string")
+    assert docs.selectExpr("hash(text)").distinct().count() == 2
+    kept = suffixes.drop_strings(docs, suffixes.repeated_strings(docs, 50)).collect()
+    assert {bytes(r.kept).decode() for r in kept} == {passage, "3868", own}
+
+
 def test_suffixes_come_in_order():
     rng = random.Random(3)
     for _ in range(300):
