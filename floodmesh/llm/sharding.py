@@ -36,12 +36,19 @@ def communication_matrix(blocks: list[int], shards: int, seed: int) -> np.ndarra
 
 
 def _hypergeometric(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """One draw; NumPy takes no populations of a billion and more, so large ones use the normal limit."""
-    if good + bad < 1_000_000_000:
-        return int(rng.hypergeometric(good, bad, n))
+    """One draw. NumPy takes no populations of a billion and more; for those the
+    distribution is summed up from the ratios of neighbouring probabilities. What
+    lies beyond ``reach`` of the mode is less likely than a random number can tell."""
     total = good + bad
-    spread = (n * (good / total) * (bad / total) * ((total - n) / (total - 1))) ** 0.5
-    return int(np.clip(round(rng.normal(n * good / total, spread)), max(0, n - bad), min(n, good)))
+    if total < 1_000_000_000:
+        return int(rng.hypergeometric(good, bad, n))
+    mode = (n + 1) * (good + 1) // (total + 2)
+    reach = 50 + int(12 * (n * (good / total) * (bad / total) * ((total - n) / (total - 1))) ** 0.5)
+    k = np.arange(max(0, n - bad, mode - reach), min(n, good, mode + reach) + 1)
+    ratios = (good - k[:-1]) / k[1:] * ((n - k[:-1]) / (bad - n + k[1:]))
+    logs = np.r_[0.0, np.cumsum(np.log(ratios))]
+    upto = np.cumsum(np.exp(logs - logs.max()))
+    return int(k[np.searchsorted(upto, rng.random() * upto[-1], "right")])
 
 
 def _order(seed: int, columns: list[str]) -> list[Column]:

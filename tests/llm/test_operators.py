@@ -1,6 +1,7 @@
 """Every corpus operator against its plain version, on small texts that the tests make up."""
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
@@ -146,6 +147,16 @@ def test_matrix_fills_shards_exactly():
     assert matrix.sum(axis=0).tolist() == [15, 15, 15, 15]
 
 
+def test_draws_from_huge_populations_follow_the_exact_law():
+    rng = np.random.default_rng(4)
+    good, bad, n = 10**9, 15 * 10**9, 20
+    drawn = np.bincount([sharding._hypergeometric(rng, good, bad, n) for _ in range(20_000)], minlength=n + 1) / 20_000
+    exact_law = [math.comb(good, k) * math.comb(bad, n - k) / math.comb(good + bad, n) for k in range(n + 1)]
+    assert np.abs(drawn - exact_law).max() < 0.015
+    assert sharding._hypergeometric(rng, 2 * 10**9, 0, 7) == 7
+    assert sharding._hypergeometric(rng, 10**9, 5, 10**9 + 5) == 10**9
+
+
 def test_url_rules(spark):
     cases = [
         ("http://Example.COM/en/a?x=/fr/", "example.com", "/en/a", "example.com/en/", "block"),
