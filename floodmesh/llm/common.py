@@ -49,3 +49,8 @@ def heavy_values(df: DataFrame, column: str, share: float = 0.005, fraction: flo
     total = counts.agg(F.sum("count")).first()[0] or 0
     found = counts.where(F.col("count") > max(20, share * total)).select(column).collect()
     return [r[0] for r in found if r[0] is not None]
+
+
+def sum_where(condition: Column, value: str | None = None) -> Column:
+    """Sum of a column, or number of rows, where the condition holds; 0 if it never does."""
+    return F.coalesce(F.sum(F.when(condition, F.lit(1) if value is None else F.col(value)).otherwise(0)), F.lit(0)).cast("long")

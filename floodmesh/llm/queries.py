@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodmesh.llm import bpe, contamination, exact, language, lines, sharding, simhash, substrings, suffixes, urls
+from floodmesh.llm import bpe, contamination, exact, filter_audit, language, lines, sharding, simhash, substrings, suffixes, urls
 from floodmesh.session import write_round
 
 SITE_RULES = [
@@ -132,3 +132,8 @@ def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         keep.eqNullSafe(F.col("doc_id")).alias("kept"),
         "text_sha256",
     )
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in every order in which they can run."""
+    return filter_audit.audit_text_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
