@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodmesh.llm import bpe, contamination, exact, filter_audit, language, lines, sharding, simhash, substrings, suffixes, urls
+from floodmesh.llm import bpe, contamination, exact, filter_audit, language, lines, neighbours, sharding, simhash, substrings, suffixes, urls
 from floodmesh.session import write_round
 
 SITE_RULES = [
@@ -137,3 +137,9 @@ def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove per language, in every order in which they can run."""
     return filter_audit.audit_text_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    found = neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
