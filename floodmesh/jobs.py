@@ -89,6 +89,13 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "depth_from_extent": depth.depth_from_extent,
     "depth_from_mask": depth.depth_from_mask,
     "medium_range_impact": depth.medium_range_impact,
+    "flood_extent_polygons": extents.flood_extent_polygons,
+    "extent_service_load": extents.extent_service_load,
+    "hydrotable_load": forecast.hydrotable_load,
+    "forecast_lead_skill": forecast.forecast_lead_skill,
+    "inundation_timing": inundation.inundation_timing,
+    "reach_forecast_alerts": impact.reach_forecast_alerts,
+    "ready_depth_impact": impact.ready_depth_impact,
 }
 
 

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodmesh.functions import planar
 from floodmesh.functions.geometry import all_vertices, part_area, project_geometry_albers, ring_length
-from floodmesh.operators import raster, vector
+from floodmesh.operators import overlay, raster, vector
+from floodmesh.session import write_round
 
 FEATURE_KEY = ["product", "snapshot_time", "objectid"]
-
-# Grouped pandas tasks ship the planar helper by value, so executors need no
-# installed copy of this package.
-cloudpickle.register_pickle_by_value(planar)
+SNAPSHOT_KEY = ["product", "snapshot_time", "huc"]
 
 
 def bad_reason(geom) -> F.Column:
@@ -85,106 +80,63 @@ def layer_grid(good: DataFrame, cell: float = 0.0001) -> DataFrame:
     )
 
 
-_MEASURE_SCHEMA = "area double, n_pieces int, west double, east double, south double, north double"
-
-
-def _measure_groups(edges: DataFrame, keys: list[str], clip_role: str | None) -> DataFrame:
-    """Exact measure per key of union(role 'a' parts) [intersected with union(clip role parts)].
-
-    ``edges`` has keys + role, piece (a part id string), x1, y1, x2, y2. Edges
-    are clustered and sorted by key, then streamed through pandas batches:
-    many small groups are measured per batch and only a group that runs past
-    the end of a batch is carried into the next, so memory holds at most one
-    group beyond a batch.
-    """
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edges.select(*keys).schema.fields) + ", " + _MEASURE_SCHEMA
-    parts_from_edges, measure = planar.parts_from_edges, planar.measure
-
-    def measure_all(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for key, g in pdf.groupby(keys, sort=False, dropna=False):
-            key = key if isinstance(key, tuple) else (key,)
-            a = parts_from_edges(g[g["role"] == "a"], ["piece"])
-            m = measure(a, parts_from_edges(g[g["role"] == clip_role], ["piece"])) if clip_role else measure(a)
-            row = dict(zip(keys, key))
-            row.update(m)
-            out.append(row)
-        return pd.DataFrame(out, columns=[*keys, "area", "n_pieces", "west", "east", "south", "north"])
-
-    def run(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            ids = pdf.groupby(keys, sort=False, dropna=False).ngroup()
-            last = ids.iloc[-1]
-            done, carry = pdf[ids != last], pdf[ids == last]
-            if len(done):
-                yield measure_all(done)
-        if carry is not None and len(carry):
-            yield measure_all(carry)
-
-    clustered = edges.repartition(*keys).sortWithinPartitions(*keys)
-    return clustered.mapInPandas(run, schema)
-
-
-def _feature_edges(good: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    extra = extra or []
-    segs = vector.segments(good, "geometry", [*FEATURE_KEY, *extra])
-    return segs.withColumn("piece", F.concat_ws(":", F.lit("a"), F.col("objectid").cast("string"), F.col("part").cast("string")))
+# Projected metres are measured in units of about a degree, for which the overlay's tolerances are made.
+METRES = 1e5
 
 
 def area_albers(good: DataFrame) -> DataFrame:
     """Area in square metres (union of parts, holes excluded) and envelope after projecting to conus Albers."""
     proj = good.select(*FEATURE_KEY, project_geometry_albers(F.col("geometry")).alias("geometry"))
-    edges = _feature_edges(proj).withColumn("role", F.lit("a"))
-    m = _measure_groups(edges.select(*FEATURE_KEY, "role", "piece", "x1", "y1", "x2", "y2"), FEATURE_KEY, None)
+    scaled = overlay.shapes(proj, FEATURE_KEY, "geometry", scale=1 / METRES)
+    m = overlay.measures(overlay.boundary(scaled, FEATURE_KEY, clipped=False), FEATURE_KEY)
     env = vector.with_envelope(proj, "geometry").select(*FEATURE_KEY, "min_x", "max_x", "min_y", "max_y")
-    return m.select(*FEATURE_KEY, F.col("area").alias("area_m2")).join(env, FEATURE_KEY)
-
-
-def _watershed_edges(watersheds: DataFrame) -> DataFrame:
-    segs = vector.segments(watersheds.select("huc", "boundary"), "boundary", ["huc"])
-    return segs.select("huc", F.lit("w").alias("role"), F.concat_ws(":", F.lit("w"), F.col("part").cast("string")).alias("piece"), "x1", "y1", "x2", "y2")
+    return m.select(*FEATURE_KEY, (F.col("area") * METRES**2).alias("area_m2")).join(env, FEATURE_KEY)
 
 
 def feature_watershed_pairs(good: DataFrame, watersheds: DataFrame) -> DataFrame:
+    """Features and watersheds whose envelopes meet: FEATURE_KEY, huc, geometry."""
     f = vector.with_envelope(good.select(*FEATURE_KEY, "geometry"), "geometry")
     w = vector.with_envelope(watersheds.select("huc", "boundary"), "boundary").drop("boundary")
-    return vector.envelope_pairs(f, w).select(*FEATURE_KEY, "huc")
+    return vector.envelope_pairs(f, w).select(*FEATURE_KEY, "huc", "geometry")
+
+
+def inside_watersheds(good: DataFrame, watersheds: DataFrame) -> DataFrame:
+    """Area of every feature inside every watershed, where there is any: FEATURE_KEY, huc, area_in."""
+    keys = [*FEATURE_KEY, "huc"]
+    inside = overlay.cut(good, FEATURE_KEY, "geometry", watersheds, ["huc"], "boundary")
+    return overlay.measures(inside, keys).select(*keys, F.col("area").alias("area_in"))
 
 
 def clip(good: DataFrame, watersheds: DataFrame) -> DataFrame:
     """Per (feature, watershed) with positive overlap: area inside, feature area and share."""
-    pairs = feature_watershed_pairs(good, watersheds)
-    fe = _feature_edges(good).withColumn("role", F.lit("a")).select(*FEATURE_KEY, "role", "piece", "x1", "y1", "x2", "y2")
-    keys = [*FEATURE_KEY, "huc"]
-    both = pairs.join(fe, FEATURE_KEY).select(*keys, "role", "piece", "x1", "y1", "x2", "y2").unionByName(
-        pairs.join(_watershed_edges(watersheds), "huc").select(*keys, "role", "piece", "x1", "y1", "x2", "y2")
-    )
-    inside = _measure_groups(both, keys, "w").select(*keys, F.col("area").alias("area_in"))
-    whole = _measure_groups(fe, FEATURE_KEY, None).select(*FEATURE_KEY, F.col("area").alias("area"))
+    whole = overlay.measures(overlay.boundary(overlay.shapes(good, FEATURE_KEY, "geometry"), FEATURE_KEY, clipped=False), FEATURE_KEY)
     return (
-        inside.filter(F.col("area_in") > 0)
-        .join(whole, FEATURE_KEY)
-        .select(*keys, "area_in", "area", (F.col("area_in") / F.col("area")).alias("share"))
+        inside_watersheds(good, watersheds)
+        .join(whole.select(*FEATURE_KEY, "area"), FEATURE_KEY)
+        .select(*FEATURE_KEY, "huc", "area_in", "area", (F.col("area_in") / F.col("area")).alias("share"))
     )
 
 
+def snapshot_boundary(good: DataFrame, watersheds: DataFrame) -> DataFrame:
+    """Boundary edges of each snapshot's flooded region inside each watershed (SNAPSHOT_KEY, x1, y1, x2, y2)."""
+    pairs = feature_watershed_pairs(good, watersheds).select(*SNAPSHOT_KEY, "geometry")
+    around = overlay.shapes(watersheds, ["huc"], "boundary", clip=True).join(pairs.select(*SNAPSHOT_KEY).distinct(), "huc")
+    return overlay.boundary(overlay.shapes(pairs, SNAPSHOT_KEY, "geometry").unionByName(around), SNAPSHOT_KEY)
+
+
+def extent_polygons(good: DataFrame, watersheds: DataFrame) -> DataFrame:
+    """The flooded region of each snapshot inside each watershed as polygons with holes, none overlapping another."""
+    return overlay.polygons(write_round(snapshot_boundary(good, watersheds), "extent-boundary"), SNAPSHOT_KEY)
+
+
 def dissolve(good: DataFrame, watersheds: DataFrame) -> DataFrame:
     """Union of one snapshot's features inside each watershed: area, pieces, contributors, envelope."""
-    clipped = clip(good, watersheds)
-    contrib = clipped.groupBy("product", "snapshot_time", "huc").agg(F.count("*").alias("features"))
-    keys = ["product", "snapshot_time", "huc"]
-    fe = _feature_edges(good).withColumn("role", F.lit("a"))
-    members = clipped.select(*FEATURE_KEY, "huc")
-    edges = members.join(fe, FEATURE_KEY).select(*keys, "role", "piece", "x1", "y1", "x2", "y2").unionByName(
-        contrib.select(*keys).join(_watershed_edges(watersheds), "huc").select(*keys, "role", "piece", "x1", "y1", "x2", "y2")
-    )
-    m = _measure_groups(edges, keys, "w").filter(F.col("area") > 0)
-    return m.join(contrib, keys).select(
-        *keys, "area", "n_pieces", F.col("features").cast("long").alias("features"), "west", "east", "south", "north"
+    contrib = inside_watersheds(good, watersheds).groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("features"))
+    m = extent_polygons(good, watersheds).groupBy(*SNAPSHOT_KEY).agg(
+        F.sum("area").alias("area"), F.count("*").cast("int").alias("n_pieces"),
+        F.min("west").alias("west"), F.max("east").alias("east"), F.min("south").alias("south"), F.max("north").alias("north"),
     )
+    return m.join(contrib, SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "area", "n_pieces", "features", "west", "east", "south", "north")
 
 
 def _grid_edges(good: DataFrame, watersheds: DataFrame) -> DataFrame:

@@ -276,3 +276,21 @@ def watershed_flows(rows: DataFrame, rating: DataFrame) -> DataFrame:
     reaches = rating.select("huc", "feature_id").distinct()
     flows = lead_flows(rows)
     return flows.join(reaches, "feature_id").select("huc", "run_time", "lead_hour", "feature_id", "discharge")
+
+
+def lead_skill(flows: DataFrame) -> DataFrame:
+    """Error of every longer lead against the one-hour forecast of the same reach and valid hour, per watershed.
+
+    ``flows`` comes from watershed_flows. Flows without a one-hour forecast are
+    left out. Both come to a reach and hour by one shuffle, without a self-join.
+    """
+    timed = flows.filter(F.col("discharge").isNotNull()).select(
+        "huc", "feature_id", "lead_hour", "discharge", add_hours(F.col("run_time"), F.col("lead_hour")).alias("valid_time")
+    )
+    truth = F.max(F.when(F.col("lead_hour") == 1, F.col("discharge")))
+    hours = timed.groupBy("huc", "feature_id", "valid_time").agg(truth.alias("truth"), F.collect_list(F.struct("lead_hour", "discharge")).alias("f"))
+    pairs = hours.filter(F.col("truth").isNotNull()).select("huc", "truth", F.inline("f")).filter(F.col("lead_hour") > 1)
+    error = F.col("discharge") - F.col("truth")
+    return pairs.groupBy("huc", "lead_hour").agg(
+        F.count("*").alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodmesh.functions.paths import add_hours
+
 CURVE_KEY = ["huc", "branch_id", "hydro_id"]
 
 
@@ -196,6 +198,31 @@ def inundate(stages: DataFrame, cells: DataFrame, keys: list[str], carry: list[s
     )
 
 
+def wet_hours(stages: DataFrame, cells: DataFrame) -> DataFrame:
+    """When each cell of a cycle is under water, on the deepest of its branches.
+
+    ``stages``: run_time, lead_hour, the catchment key and stage. Result: huc,
+    row, col, run_time, first_wet, last_wet, hours_wet, max_depth, peak_time (the
+    earliest hour within 1e-9 m of the greatest depth). Dry cells have no row.
+    """
+    profile = stages.groupBy("run_time", *CURVE_KEY).agg(
+        F.collect_list(F.struct("lead_hour", "stage")).alias("profile"), F.max("stage").alias("top")
+    )
+    wet = F.filter(
+        F.transform("profile", lambda p: F.struct(p["lead_hour"].alias("lead"), (p["stage"] - F.col("hand")).alias("depth"))), lambda p: p["depth"] > 0
+    )
+    joined = cells.join(profile, CURVE_KEY).filter(F.col("top") > F.col("hand")).select("huc", "row", "col", "run_time", wet.alias("wet"))
+    per_cell = joined.groupBy("huc", "row", "col", "run_time").agg(F.flatten(F.collect_list("wet")).alias("wet"))
+    leads, depth = F.transform("wet", lambda p: p["lead"]), F.array_max(F.transform("wet", lambda p: p["depth"]))
+    timed = per_cell.select("huc", "row", "col", "run_time", "wet", leads.alias("leads"), depth.alias("max_depth"))
+    at = lambda lead: add_hours(F.col("run_time"), lead)
+    deepest = F.transform(F.filter("wet", lambda p: p["depth"] >= F.col("max_depth") - 1e-9), lambda p: p["lead"])
+    return timed.select(
+        "huc", "row", "col", "run_time", at(F.array_min("leads")).alias("first_wet"), at(F.array_max("leads")).alias("last_wet"),
+        F.size(F.array_distinct("leads")).alias("hours_wet"), "max_depth", at(F.array_min(deepest)).alias("peak_time"),
+    )
+
+
 def mosaic_max(depths: DataFrame, keys: list[str]) -> DataFrame:
     """Deepest branch per cell, with the number of wet branches.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodmesh.functions.geometry import EPS
 from floodmesh.operators.raster import on_grid
 
 
@@ -64,3 +65,32 @@ def warp_bilinear(cells: DataFrame, grid: DataFrame, value: str = "elevation") -
     return on_grid(means, g).filter(
         (F.col("row") >= 0) & (F.col("row") < F.col("n_rows") - 1) & (F.col("col") >= 0) & (F.col("col") < F.col("n_cols") - 1)
     ).select("huc", "row", "col", "value")
+
+
+def sample_bilinear(points: DataFrame, cells: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """``value`` of a raster at points of another grid, by bilinear interpolation: keys and value.
+
+    ``points``: keys, huc, x, y and the raster's x0, y0, dx, dy. ``cells``: huc,
+    row, col, value. The weights of the four cell centres around a point are
+    rescaled over those with a value. A point has no value if the cell under it
+    has none; cells are half-open, and EPS from a cell edge counts as on it.
+    """
+    u, v = (F.col("x") - F.col("x0")) / F.col("dx"), (F.col("y0") - F.col("y")) / F.col("dy")
+    under = lambda t, size: F.floor(F.when(F.abs(t - F.round(t)) * size <= F.lit(EPS), F.round(t)).otherwise(t))
+    placed = points.select(
+        *keys, "huc", (u - 0.5).alias("u"), (v - 0.5).alias("v"), under(v, F.col("dy")).alias("own_row"), under(u, F.col("dx")).alias("own_col")
+    )
+    left, top = F.floor("u"), F.floor("v")
+    right_share, low_share = F.col("u") - left, F.col("v") - top
+    corners = F.array(*[
+        F.struct(
+            (top + i).cast("int").alias("row"), (left + j).cast("int").alias("col"),
+            ((low_share if i else 1 - low_share) * (right_share if j else 1 - right_share)).alias("weight"),
+        )
+        for i in (0, 1) for j in (0, 1)
+    ])
+    around = placed.select(*keys, "huc", "own_row", "own_col", F.inline(corners)).join(cells.select("huc", "row", "col", F.col(value).alias("_v")), ["huc", "row", "col"])
+    own = (F.col("row") == F.col("own_row")) & (F.col("col") == F.col("own_col"))
+    return around.filter(F.col("_v").isNotNull()).groupBy(*keys).agg(
+        (F.sum(F.col("_v") * F.col("weight")) / F.sum("weight")).alias(value), F.bool_or(own).alias("_own")
+    ).filter("_own").drop("_own")

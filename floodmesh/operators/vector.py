@@ -9,10 +9,12 @@ edge and per grid row, so a polygon is never handled whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodmesh.functions.geometry import EPS, close_ring, ring_edges, ring_signed_area
+from floodmesh.functions.geometry import EPS, close_ring, crosses_ray, point_on_edge, ring_edges, ring_signed_area
 
 # Default tile size (degrees) of the spatial bucket join.
 DEFAULT_TILE = 0.01
@@ -51,11 +53,12 @@ def _tiles(min_x: Column, max_x: Column, min_y: Column, max_y: Column, tile: flo
     )
 
 
-def envelope_pairs(left: DataFrame, right: DataFrame, tile: float = DEFAULT_TILE) -> DataFrame:
+def envelope_pairs(left: DataFrame, right: DataFrame, tile: float = DEFAULT_TILE, on: Sequence[str] = ()) -> DataFrame:
     """Pairs of rows whose envelopes (min_x, max_x, min_y, max_y, widened by EPS) meet.
 
     Both sides carry envelope columns named min_x, max_x, min_y, max_y; the
-    right side's are renamed r_min_x and so on in the result.
+    right side's are renamed r_min_x and so on in the result. Rows pair only
+    if they agree in the columns ``on``.
     """
     rcols = {c: f"r_{c}" for c in ("min_x", "max_x", "min_y", "max_y")}
     r = right
@@ -63,7 +66,7 @@ def envelope_pairs(left: DataFrame, right: DataFrame, tile: float = DEFAULT_TILE
         r = r.withColumnRenamed(a, b)
     lt = left.withColumn("_t", F.explode(_tiles(F.col("min_x"), F.col("max_x"), F.col("min_y"), F.col("max_y"), tile)))
     rt = r.withColumn("_t", F.explode(_tiles(F.col("r_min_x"), F.col("r_max_x"), F.col("r_min_y"), F.col("r_max_y"), tile)))
-    joined = lt.join(rt, "_t")
+    joined = lt.join(rt, ["_t", *on])
     ox = F.greatest(F.col("min_x"), F.col("r_min_x")) - EPS
     oy = F.greatest(F.col("min_y"), F.col("r_min_y")) - EPS
     meets = (
@@ -234,15 +237,15 @@ def _directed_edges(polygons: DataFrame, geom: str, id_col: str) -> DataFrame:
     """Edges (x1, y1, x2, y2) with the interior on their left, and the vertex after each (x3, y3).
 
     The first ring of a part runs counter-clockwise and its holes clockwise;
-    repeated vertices are dropped.
+    repeated vertices are dropped. ``many`` tells polygons of several parts.
     """
-    parts = polygons.select(F.col(id_col).alias("a"), F.explode(F.col(geom)["parts"]).alias("_p"))
-    rings = parts.select("a", F.posexplode("_p").alias("ring", "_r")).select("a", "ring", close_ring(F.col("_r")).alias("_r"))
+    parts = polygons.select(F.col(id_col).alias("a"), (F.size(F.col(geom)["parts"]) > 1).alias("many"), F.explode(F.col(geom)["parts"]).alias("_p"))
+    rings = parts.select("a", "many", F.posexplode("_p").alias("ring", "_r")).select("a", "many", "ring", close_ring(F.col("_r")).alias("_r"))
     rings = rings.withColumn("_r", F.filter("_r", lambda p, i: (i == 0) | (p != F.get("_r", i - 1))))
     forward = (ring_signed_area(F.col("_r")) > 0) == (F.col("ring") == 0)
-    edges = rings.select("a", ring_edges(F.when(forward, F.col("_r")).otherwise(F.reverse("_r"))).alias("_e")).filter(F.size("_e") > 0)
+    edges = rings.select("a", "many", ring_edges(F.when(forward, F.col("_r")).otherwise(F.reverse("_r"))).alias("_e")).filter(F.size("_e") > 0)
     following = F.concat(F.slice("_e", 2, F.size("_e")), F.slice("_e", 1, 1))
-    return edges.select("a", F.inline(F.zip_with("_e", following, lambda e, n: F.struct(
+    return edges.select("a", "many", F.inline(F.zip_with("_e", following, lambda e, n: F.struct(
         e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"), e["y2"].alias("y2"),
         n["x2"].alias("x3"), n["y2"].alias("y3"),
     ))))
@@ -287,21 +290,29 @@ def _run_together(edge, other) -> Column:
 
 
 def touching_pairs(polygons: DataFrame, id_col: str, geom: str, tile: float = DEFAULT_TILE) -> DataFrame:
-    """Ordered pairs (id, neighbor) of polygons whose boundaries meet while their interiors do not.
+    """Ordered pairs (id, neighbor) of polygons whose boundaries meet while their interiors do not."""
+    return touching(_directed_edges(polygons, geom, id_col), id_col, tile)
+
+
+def touching(segs: DataFrame, id_col: str, tile: float = DEFAULT_TILE, on: Sequence[str] = ()) -> DataFrame:
+    """The same for regions given by their directed edges; only those that agree in ``on`` are compared.
 
-    Edges are bucketed by tile and joined within tiles; two edges meet when
-    they come within EPS, so a shared corner is enough to touch. Interiors
-    overlap when two edges cross, when an edge runs from a contact into the
-    other polygon, or when both polygons lie on the same side of a shared
-    stretch (a polygon inside another, or equal to it).
+    ``segs``: on, a (the id), many (whether the region may have several parts),
+    x1, y1, x2, y2 with the interior on the left, and x3, y3, the end of the
+    edge that follows. Edges are bucketed by tile and joined within tiles; two
+    edges meet when they come within EPS, so a shared corner is enough to touch.
+    Interiors overlap when two edges cross, when an edge runs from a contact into
+    the other polygon, when both polygons lie on the same side of a shared
+    stretch (a polygon inside another, or equal to it), or when one part lies
+    inside the other polygon without contact while another part touches it.
     """
-    segs = _directed_edges(polygons, geom, id_col).select(
-        "*",
+    boxed = segs.select(
+        *on, "a", "x1", "y1", "x2", "y2", "x3", "y3",
         F.least("x1", "x2").alias("min_x"), F.greatest("x1", "x2").alias("max_x"),
         F.least("y1", "y2").alias("min_y"), F.greatest("y1", "y2").alias("max_y"),
     )
-    other = segs.withColumnsRenamed({"a": "b", "x1": "u1", "y1": "v1", "x2": "u2", "y2": "v2", "x3": "u3", "y3": "v3"})
-    pairs = envelope_pairs(segs, other, tile).filter(F.col("a") < F.col("b"))
+    other = boxed.withColumnsRenamed({"a": "b", "x1": "u1", "y1": "v1", "x2": "u2", "y2": "v2", "x3": "u3", "y3": "v3"})
+    pairs = envelope_pairs(boxed, other, tile, on).filter(F.col("a") < F.col("b"))
     e = x1, y1, x2, y2 = [F.col(c) for c in ("x1", "y1", "x2", "y2")]
     f = u1, v1, u2, v2 = [F.col(c) for c in ("u1", "v1", "u2", "v2")]
     dist = F.least(
@@ -318,8 +329,18 @@ def touching_pairs(polygons: DataFrame, id_col: str, geom: str, tile: float = DE
     met = pairs.withColumn("near", dist <= EPS).withColumn("crossing", crossing).filter("near or crossing")
     inside = _enters(e, [*f, F.col("u3"), F.col("v3")]) | _enters(f, [*e, F.col("x3"), F.col("y3")]) | _run_together(e, f)
     overlap = F.when(F.col("near"), inside).otherwise(F.lit(True))
-    one_way = met.select("a", "b", overlap.alias("overlap")).groupBy("a", "b").agg(F.bool_or("overlap").alias("overlap")).filter("not overlap")
-    return one_way.select(F.explode(F.array(
-        F.struct(F.col("a").alias(id_col), F.col("b").alias("neighbor")),
-        F.struct(F.col("b").alias(id_col), F.col("a").alias("neighbor")),
-    )).alias("p")).select("p.*")
+    one_way = met.select(*on, "a", "b", overlap.alias("overlap")).groupBy(*on, "a", "b").agg(F.bool_or("overlap").alias("overlap")).filter("not overlap")
+    both = one_way.select(*on, F.explode(F.array(
+        F.struct(F.col("a").alias("a"), F.col("b").alias("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+    )).alias("p")).select(*on, "p.*")
+    # Each ring has a westernmost vertex, so these show every part that lies inside the other polygon.
+    here, before, after = [F.struct(F.col(f"x{k}").alias("x"), F.col(f"y{k}").alias("y")) for k in (2, 1, 3)]
+    west = segs.filter(F.col("many") & (here < before) & (here < after)).select(*on, "a", F.col("x2").alias("px"), F.col("y2").alias("py"))
+    outlines = segs.groupBy(*on, F.col("a").alias("b")).agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
+    px, py = F.col("px"), F.col("py")
+    strictly = (F.size(F.filter("edges", lambda e: crosses_ray(px, py, e))) % 2 == 1) & ~F.exists("edges", lambda e: point_on_edge(px, py, e))
+    nested = both.join(west, [*on, "a"]).join(outlines, [*on, "b"]).filter(strictly).select(*on, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    apart = both.withColumns({"low": F.least("a", "b"), "high": F.greatest("a", "b")}).join(
+        nested.withColumnsRenamed({"a": "low", "b": "high"}), [*on, "low", "high"], "left_anti"
+    )
+    return apart.select(*on, F.col("a").alias(id_col), F.col("b").alias("neighbor"))

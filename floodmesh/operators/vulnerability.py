@@ -3,11 +3,14 @@ vulnerability raster of each watershed."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodmesh.config import MISSING_FLAG, Preset
-from floodmesh.operators import raster, vector
+from floodmesh.operators import overlay, raster, vector
+from floodmesh.session import write_round
 
 
 def flag_columns(tracts: DataFrame, prefix: str = "F_") -> list[str]:
@@ -23,7 +26,7 @@ def select_flags(tracts: DataFrame, prefix: str = "F_") -> DataFrame:
     )
 
 
-def flags_long(tracts: DataFrame, flags: tuple[str, ...] | list[str]) -> DataFrame:
+def flags_long(tracts: DataFrame, flags: Sequence[str]) -> DataFrame:
     """One row per (fid, flag, value); value keeps the missing sentinel."""
     stacked = F.explode(
         F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).cast("int").alias("value")) for f in flags])
@@ -48,7 +51,7 @@ def score(tracts: DataFrame, preset: Preset) -> DataFrame:
     )
 
 
-def impute(tracts: DataFrame, neighbours: DataFrame, flags: tuple[str, ...] | list[str]) -> DataFrame:
+def impute(tracts: DataFrame, neighbours: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Fill each missing flag with the mean of the touching tracts' original values.
 
     One simultaneous pass: filled values never feed other fills. The mean is
@@ -69,18 +72,6 @@ def impute(tracts: DataFrame, neighbours: DataFrame, flags: tuple[str, ...] | li
     )
 
 
-def imputed_score(tracts: DataFrame, neighbours: DataFrame, preset: Preset) -> DataFrame:
-    """Per tract: svi after imputation (offset + flags; unresolved flags count 0)."""
-    long = flags_long(tracts, preset.flags)
-    fills = impute(tracts, neighbours, preset.flags).select("fid", "flag", F.col("value").alias("filled"))
-    v = F.when(F.col("value") == MISSING_FLAG, F.col("filled")).otherwise(F.col("value"))
-    return (
-        long.join(fills, ["fid", "flag"], "left")
-        .groupBy("fid")
-        .agg((F.lit(preset.offset) + F.sum(F.coalesce(v, F.lit(0)))).cast("int").alias("svi"))
-    )
-
-
 def tract_watershed_edges(tracts: DataFrame, watersheds: DataFrame, tile: float) -> DataFrame:
     """Edges of every tract paired with each watershed grid its envelope meets."""
     t = vector.with_envelope(tracts.select("fid", "geometry"), "geometry")
@@ -108,16 +99,42 @@ def rasterize_tracts(tracts: DataFrame, watersheds: DataFrame, tile: float = vec
     )
 
 
-def vulnerability_grid(
-    tracts: DataFrame, watersheds: DataFrame, neighbours: DataFrame, preset: Preset, tile: float = vector.DEFAULT_TILE
-) -> DataFrame:
+def watershed_parts(tracts: DataFrame, watersheds: DataFrame) -> DataFrame:
+    """Every tract cut to every watershed: huc, fid and the directed edges of what lies inside.
+
+    Tracts without area inside a watershed have no rows there.
+    """
+    edges = write_round(overlay.cut(tracts, ["fid"], "geometry", watersheds, ["huc"], "boundary"), "tract-parts")
+    return edges.join(overlay.measures(edges, ["huc", "fid"]).select("huc", "fid"), ["huc", "fid"], "left_semi")
+
+
+def imputed_flags(tracts: DataFrame, parts: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Flags of every tract in every watershed, missing ones filled from the tracts that touch it there.
+
+    Result: huc, fid, flag, value (NULL if no neighbour has one). Each
+    watershed stands alone: only contacts inside it count.
+    """
+    corners = overlay.with_next(parts, ["huc", "fid"]).select("huc", F.col("fid").alias("a"), F.lit(True).alias("many"), *overlay.ENDS, "x3", "y3")
+    place = lambda fid: F.struct("huc", F.col(fid).alias("fid"))
+    neighbours = vector.touching(corners, "fid", on=["huc"]).select(place("fid").alias("fid"), place("neighbor").alias("neighbor"))
+    here = parts.select("huc", "fid").distinct().join(tracts.select("fid", *flags), "fid").withColumn("fid", place("fid"))
+    fills = impute(here, neighbours, flags).select("fid", "flag", F.col("value").alias("filled"))
+    value = F.when(F.col("value") == MISSING_FLAG, F.col("filled")).otherwise(F.col("value"))
+    return flags_long(here, flags).join(fills, ["fid", "flag"], "left").select("fid.huc", "fid.fid", "flag", value.alias("value"))
+
+
+def vulnerability_grid(tracts: DataFrame, watersheds: DataFrame, preset: Preset) -> DataFrame:
     """SVI raster per watershed: (huc, row, col, fid, svi).
 
-    A cell takes the tract with the highest fid among those overlapping it
-    inside the watershed's area of interest; its svi is offset plus the sum of
-    the imputed flags.
+    A cell takes the tract with the highest fid among those whose part inside
+    the watershed overlaps it; its svi is the offset plus the sum of the
+    preset's flags after imputation in that watershed, unresolved flags counting 0.
     """
-    cells = tract_cells(tracts, watersheds, tile).join(boundary_cells(watersheds), ["huc", "row", "col"], "left_semi")
+    parts = watershed_parts(tracts, watersheds)
+    svi = imputed_flags(tracts, parts, preset.flags).groupBy("huc", "fid").agg(
+        (F.lit(preset.offset) + F.sum(F.coalesce("value", F.lit(0)))).cast("int").alias("svi")
+    )
+    segs = parts.join(watersheds.select(*raster.GRID_COLS), "huc")
+    cells = vector.overlap_cells(segs, ["fid", *raster.GRID_COLS], ["huc", "fid"])
     top = cells.groupBy("huc", "row", "col").agg(F.max("fid").alias("fid"))
-    svi = imputed_score(tracts, neighbours, preset)
-    return top.join(svi, "fid").select("huc", "row", "col", "fid", "svi")
+    return top.join(svi, ["huc", "fid"]).select("huc", "row", "col", "fid", "svi")

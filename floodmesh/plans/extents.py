@@ -11,7 +11,7 @@ from floodmesh.functions.cells import nan_to_null
 from floodmesh.functions.geometry import point_in_edges, polygon_edges
 from floodmesh.operators import extents, forecast, hydraulics, raster, vector
 from floodmesh.session import scratch_path, session_time_zone
-from floodmesh.sources import writers
+from floodmesh.sources import extent_service, writers
 from floodmesh.sources.tables import read_table
 
 DEFAULT_PRODUCT = "analysis_extent"
@@ -30,6 +30,11 @@ def _snapshot(good: DataFrame, product: str, snapshot: dt.datetime | None) -> tu
     return g.filter(F.col("snapshot_time") == F.lit(snapshot).cast("timestamp")), snapshot
 
 
+def extent_service_load(spark: SparkSession, root: str) -> DataFrame:
+    """Flood-extent features from the map service's stored answers; rejected ones are left out."""
+    return extent_service.read_answers(read_table(spark, root, "extent_responses"))[0]
+
+
 def extent_features_load(spark: SparkSession, root: str) -> DataFrame:
     """Distinct good features with part, ring and vertex counts; bad ones are quarantined."""
     return extents.features_load(_good(spark, root))
@@ -60,6 +65,11 @@ def dissolve_extents(spark: SparkSession, root: str) -> DataFrame:
     return extents.dissolve(_good(spark, root), read_table(spark, root, "watersheds"))
 
 
+def flood_extent_polygons(spark: SparkSession, root: str) -> DataFrame:
+    """Publishable flood-extent layer: each snapshot cut to each watershed and dissolved, as polygons with holes."""
+    return extents.extent_polygons(_good(spark, root), read_table(spark, root, "watersheds"))
+
+
 def extent_wet_cells(spark: SparkSession, root: str, product: str = DEFAULT_PRODUCT) -> DataFrame:
     """Watershed cells whose centre lies inside a feature of each snapshot of the product."""
     good = _good(spark, root).filter(F.col("product") == product)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from floodmesh.operators import catalog, forecast, hydraulics
 from floodmesh.session import session_time_zone
+from floodmesh.sources import hydrotables
 from floodmesh.sources.tables import read_table
 
 
@@ -102,3 +103,14 @@ def approx_reach_counts(spark: SparkSession, root: str) -> DataFrame:
 def rating_curve_check(spark: SparkSession, root: str) -> DataFrame:
     """Validation of every catchment rating curve."""
     return hydraulics.rating_curve_check(read_table(spark, root, "rating_curves"))
+
+
+def hydrotable_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rating-curve points of every watershed from its headed CSV hydrotables; bad lines are left out."""
+    return hydrotables.read_hydrotables(read_table(spark, root, "hydrotable_files"))[0]
+
+
+def forecast_lead_skill(spark: SparkSession, root: str) -> DataFrame:
+    """How far each forecast hour can be trusted: error of longer leads against the one-hour forecast."""
+    flows = forecast.watershed_flows(_rows(spark, root), read_table(spark, root, "rating_curves"))
+    return forecast.lead_skill(flows)

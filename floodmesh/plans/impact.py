@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodmesh.config import preset as get_preset
-from floodmesh.operators import forecast, hydraulics, impact, vector
+from floodmesh.functions.cells import count_breaks_below, label_of, nan_to_null
+from floodmesh.functions.paths import add_hours
+from floodmesh.operators import forecast, hydraulics, impact, resample
 from floodmesh.operators import vulnerability as vuln
+from floodmesh.session import write_round
 from floodmesh.sources.tables import read_table
 
 IMPACT_CELL_COLUMNS = [
@@ -19,9 +22,7 @@ IMPACT_CELL_COLUMNS = [
 
 def svi_grid(spark: SparkSession, root: str, preset: str = "operational") -> DataFrame:
     """The SVI raster (huc, row, col, fid, svi) of every watershed."""
-    tracts = read_table(spark, root, "tracts")
-    pairs = vector.touching_pairs(tracts, "fid", "geometry")
-    return vuln.vulnerability_grid(tracts, read_table(spark, root, "watersheds"), pairs, get_preset(preset))
+    return vuln.vulnerability_grid(read_table(spark, root, "tracts"), read_table(spark, root, "watersheds"), get_preset(preset))
 
 
 def scored_cells(spark: SparkSession, root: str, preset: str = "operational") -> DataFrame:
@@ -44,13 +45,15 @@ def _empty_cells(spark: SparkSession) -> DataFrame:
 
 
 def newest_cycle(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> tuple[DataFrame, dt.datetime | None]:
-    """Rows available at ``as_of`` and the newest usable cycle (None when there is none)."""
+    """All forecast rows and the newest cycle usable at ``as_of`` (None when there is none).
+
+    ``as_of`` only picks the cycle; its files count whenever they landed.
+    """
     rows = forecast.forecast_rows(read_table(spark, root, "flow_forecast"))
     if as_of is None:
         as_of = forecast.default_as_of(rows)
     if as_of is None:
         return rows, None
-    rows = rows.filter(F.col("ingested_at") <= F.lit(as_of).cast("timestamp"))
     return rows, forecast.pick_latest_cycle(rows, as_of)
 
 
@@ -112,31 +115,88 @@ def watershed_exposure_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def reach_flood_exposure(spark: SparkSession, root: str, vulnerable_svi: int = 10) -> DataFrame:
-    """Per reach and cycle: peak, wet cells, deepest depth, vulnerable cells flooded, and rank.
-
-    The rank is 1 + the number of reaches of the cycle with more vulnerable
-    cells, computed from the small per-cycle histogram of that count, so no
-    window ever holds all reaches of a cycle.
-    """
-    depths, stages = _all_cycle_depths(spark, root, ["svi"])
+def _reach_exposure(depths: DataFrame, vulnerable_svi: int) -> DataFrame:
+    """Wet cells, deepest depth and vulnerable cells per reach and cycle; a cell on several branches counts once."""
     per_cell = depths.groupBy("run_time", "huc", "feature_id", "row", "col").agg(
         F.max("depth").alias("depth"), F.max("svi").alias("svi")
     )
-    per_reach = per_cell.groupBy("run_time", "huc", "feature_id").agg(
+    return per_cell.groupBy("run_time", "huc", "feature_id").agg(
         F.count("*").alias("wet_cells"),
         F.max("depth").alias("max_depth"),
         F.sum(F.when(F.col("svi") >= vulnerable_svi, 1).otherwise(0)).cast("long").alias("vulnerable_cells"),
     )
-    peaks = stages.select("run_time", "feature_id", F.col("discharge").alias("peak")).distinct()
-    hist = per_reach.groupBy("run_time", "vulnerable_cells").agg(F.count("*").alias("_n"))
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Adds rank: 1 + the rows of the same cycle with more vulnerable cells."""
+    hist = rows.groupBy("run_time", "vulnerable_cells").agg(F.count("*").alias("_n"))
     w = Window.partitionBy("run_time").orderBy(F.col("vulnerable_cells").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(
         "run_time", "vulnerable_cells", (1 + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias("rank")
     )
+    return rows.join(ranks, ["run_time", "vulnerable_cells"])
+
+
+def reach_forecast_alerts(spark: SparkSession, root: str, threshold: float = 1.8, vulnerable_svi: int = 10) -> DataFrame:
+    """Reaches whose peak of a cycle reaches the stage threshold, when they first do, ranked by vulnerable cells flooded.
+
+    A reach stands as high as the highest of its catchments in the watershed.
+    Single leads and flooded cells are worked out for the alerted reaches only.
+    """
+    rows = forecast.forecast_rows(read_table(spark, root, "flow_forecast"))
+    segments = hydraulics.curve_segments(read_table(spark, root, "rating_curves"))
+    stages = hydraulics.stage_from_flow(forecast.peak_discharge(rows), segments, ["run_time"])
+    reach = ["run_time", "huc", "feature_id"]
+    alerts = write_round(
+        stages.groupBy(*reach).agg(F.max("discharge").alias("peak"), F.max("stage").alias("stage")).filter(F.col("stage") >= threshold), "alerts"
+    )
+    flows = forecast.lead_flows(rows.join(alerts.select("run_time", "feature_id").distinct(), ["run_time", "feature_id"], "left_semi"))
+    high = hydraulics.stage_from_flow(flows, segments, ["run_time", "lead_hour"]).filter(F.col("stage") >= threshold)
+    first = high.groupBy(*reach).agg(F.min("lead_hour").alias("lead_hour"))
+    depths = hydraulics.inundate(stages.join(alerts.select(*reach), reach, "left_semi"), scored_cells(spark, root), ["run_time"], ["svi"])
+    exposed = _reach_exposure(depths, vulnerable_svi).select(*reach, "vulnerable_cells")
+    full = alerts.join(first, reach).join(exposed, reach, "left").withColumn("vulnerable_cells", F.coalesce("vulnerable_cells", F.lit(0)).cast("long"))
+    return _ranked(full).select(*reach, "peak", "stage", add_hours(F.col("run_time"), F.col("lead_hour")).alias("first_time"), "vulnerable_cells", "rank")
+
+
+def ready_depth_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Impact map from ready-made depth maps: vulnerability of the 2016 census brought onto each map's grid.
+
+    Cells without depth, without vulnerability or without impact have no row.
+    """
+    p = get_preset("notebook_2016")
+    maps = read_table(spark, root, "depth_rasters")
+    watersheds = read_table(spark, root, "watersheds").join(maps.select("huc").distinct(), "huc", "left_semi")
+    svi = vuln.vulnerability_grid(read_table(spark, root, "tracts_2016"), watersheds, p)
+    grid = watersheds.select("huc", "x0", "y0", "dx", "dy")
+    place = maps.select("raster_id", "huc", "nodata", *[F.col(c).alias(f"map_{c}") for c in ("x0", "y0", "dx", "dy")]).join(grid, "huc")
+    cells = read_table(spark, root, "depth_cells").join(place, "raster_id").withColumn("depth", nan_to_null(F.col("depth")))
+    cells = cells.filter(F.col("depth").isNotNull() & (F.col("depth") != F.col("nodata")))
+    cells = cells.select(
+        "raster_id", "row", "col", "depth", "huc", "x0", "y0", "dx", "dy",
+        (F.col("map_x0") + (F.col("col") + 0.5) * F.col("map_dx")).alias("x"),
+        (F.col("map_y0") - (F.col("row") + 0.5) * F.col("map_dy")).alias("y"),
+    ).withColumn("depth_class", count_breaks_below(F.col("depth"), p.depth_breaks)).filter("depth_class > 0")
+    key = ["raster_id", "row", "col"]
+    keyed = cells.withColumn("cell", F.struct(*key, "depth", "depth_class"))
+    sampled = resample.sample_bilinear(keyed, svi, "svi", ["cell"]).select("cell.*", "svi")
+    scored = sampled.withColumn("impact", F.col("svi") * F.col("depth_class")).filter("impact != 0")
+    classed = impact.equal_interval_class(scored, ["raster_id"], "impact", p.impact_edges, "impact_class", tolerance=1e-9)
+    return classed.select(*key, "depth", "depth_class", "svi", "impact", "impact_class", label_of(F.col("impact_class"), p.labels).alias("vuln_level"))
+
+
+def reach_flood_exposure(spark: SparkSession, root: str, vulnerable_svi: int = 10) -> DataFrame:
+    """Per reach and cycle: peak, wet cells, deepest depth, vulnerable cells flooded, and rank.
+
+    The rank is 1 + the number of reaches of the cycle with more vulnerable
+    cells, computed from the small per-cycle histogram of that count, so no
+    window ever holds all reaches of a cycle.
+    """
+    depths, stages = _all_cycle_depths(spark, root, ["svi"])
+    per_reach = _reach_exposure(depths, vulnerable_svi)
+    peaks = stages.select("run_time", "feature_id", F.col("discharge").alias("peak")).distinct()
     return (
-        per_reach.join(peaks, ["run_time", "feature_id"])
-        .join(ranks, ["run_time", "vulnerable_cells"])
+        _ranked(per_reach.join(peaks, ["run_time", "feature_id"]))
         .select("run_time", "huc", "feature_id", "peak", "wet_cells", "max_depth", "vulnerable_cells", "rank")
     )
 

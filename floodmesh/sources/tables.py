@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from floodmesh.config import FLAGS_2016
+
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 # A polygon or multipolygon: parts -> rings -> vertices. The first ring of a part
 # is its outer ring, further rings are holes.
@@ -111,6 +113,47 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
         ]
     ),
+    "tracts_2016": T.StructType(
+        [
+            T.StructField("fid", T.LongType()),
+            T.StructField("geoid", T.StringType()),
+            T.StructField("geometry", GEOMETRY),
+        ]
+        + [T.StructField(name, T.IntegerType()) for name in FLAGS_2016]
+    ),
+    "depth_rasters": T.StructType(
+        [
+            T.StructField("raster_id", T.LongType()),
+            T.StructField("huc", T.StringType()),
+            T.StructField("title", T.StringType()),
+            T.StructField("epsg", T.IntegerType()),
+            T.StructField("x0", T.DoubleType()),
+            T.StructField("y0", T.DoubleType()),
+            T.StructField("dx", T.DoubleType()),
+            T.StructField("dy", T.DoubleType()),
+            T.StructField("n_rows", T.IntegerType()),
+            T.StructField("n_cols", T.IntegerType()),
+            T.StructField("nodata", T.DoubleType()),
+        ]
+    ),
+    "depth_cells": T.StructType(
+        [
+            T.StructField("raster_id", T.LongType()),
+            T.StructField("row", T.IntegerType()),
+            T.StructField("col", T.IntegerType()),
+            T.StructField("depth", T.DoubleType()),
+        ]
+    ),
+    "extent_responses": T.StructType(
+        [
+            T.StructField("response_id", T.LongType()),
+            T.StructField("product", T.StringType()),
+            T.StructField("snapshot_time", T.TimestampType()),
+            T.StructField("status", T.IntegerType()),
+            T.StructField("body", T.StringType()),
+        ]
+    ),
+    "hydrotable_files": T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.StringType())]),
 }
 
 

@@ -1,7 +1,6 @@
-"""Exact planar measures of unions and intersections of polygon edge sets.
+"""Planar measures of unions and intersections of polygons, for small inputs.
 
-Used inside grouped pandas tasks, one small group (a feature, or one
-snapshot's features inside one watershed) at a time. The plane is cut into
+A plain version of what the overlay does, by another method. The plane is cut into
 horizontal slabs at every vertex and every edge crossing; inside a slab no
 two edges cross, so each region's cross-section is a set of trapezoids whose
 widths vary linearly: area is exact, and trapezoids of adjacent slabs that
@@ -144,10 +143,3 @@ def measure(parts: list[np.ndarray], clip_parts: list[np.ndarray] | None = None)
         return empty
     pieces = len({find(k) for k in list(parent)})
     return {"area": area, "n_pieces": pieces, "west": west, "east": east, "south": south, "north": north}
-
-
-def parts_from_edges(pdf, part_cols: list[str]) -> list[np.ndarray]:
-    """Split an edge frame (x1, y1, x2, y2 plus part id columns) into per-part edge arrays."""
-    if pdf.empty:
-        return []
-    return [g[["x1", "y1", "x2", "y2"]].to_numpy(dtype=float) for _, g in pdf.groupby(part_cols, sort=True)]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from floodmesh.functions import planar
+from tests import planar
 from floodmesh.operators import vector
 from floodmesh.sources.tables import GEOMETRY
 
