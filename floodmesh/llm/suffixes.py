@@ -217,7 +217,10 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
         for b in np.union1d(bucket, known_bucket.astype(np.uint64)):
             p, k = left[bucket == b], known_bucket == b
             key = ((anchor[p] >> np.uint64(7)) // np.uint64(n_buckets)).astype(np.uint32) & np.uint32(0xFFFFFF)
-            packed = pack(doc[p], mark[p], start[p].astype(np.int32), size[p].astype(np.int32), key, text[spread(at[p], size[p])], *(a[k] for a in known))
+            # Pieces lie in the order of their rows, so each row stands there once, with its number of pieces.
+            first = np.flatnonzero(np.r_[True, (doc[p][1:] != doc[p][:-1]) | (mark[p][1:] != mark[p][:-1])][: len(p)])
+            count = np.diff(np.r_[first, len(p)]).astype(np.int32)
+            packed = pack(doc[p][first], mark[p][first], count, start[p].astype(np.int32), size[p].astype(np.int32), key, text[spread(at[p], size[p])], *(a[k] for a in known))
             yield pa.RecordBatch.from_arrays([pa.array([int(b)], pa.int64()), pa.array([packed], pa.binary())], ["bucket", "packed"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +245,7 @@ def repeated_strings(docs: DataFrame, n: int = 50) -> DataFrame:
 
 def spans_of(packed: list[bytes], n: int, common: np.ndarray) -> pa.Table:
     """The repeated strings of one bucket, joined to spans where they touch."""
-    parcels = [unpack(p) for p in packed]
+    parcels = [[np.repeat(doc, count), np.repeat(mark, count), *rest] for doc, mark, count, *rest in map(unpack, packed)]
     content = np.concatenate([content_hashes(text, np.cumsum(size) - size, size) for _, _, _, size, _, text, *_ in parcels])
     doc, mark, start, size, key, text, *known = merged(parcels)
     size, start = size.astype(np.int64), start.astype(np.int64)
