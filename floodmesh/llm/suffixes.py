@@ -166,7 +166,7 @@ def pieces(texts: list[str | None], n: int, common: np.ndarray) -> tuple[np.ndar
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays of whole numbers as one compressed string; first bytes, second bytes and so on lie together."""
     plain = pickle.dumps([(a.dtype.str, a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes()) for a in arrays], 5)
-    return len(plain).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(plain, asbytes=True)
+    return len(plain).to_bytes(8, "little") + pa.Codec("zstd", 6).compress(plain, asbytes=True)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
