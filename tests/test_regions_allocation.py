@@ -161,7 +161,7 @@ def test_nearest_allocation_matches_brute_force(spark):
     srcs = {(int(r), int(c)): float(i) for i, (r, c) in enumerate(rng.integers(0, 25, (6, 2)))}
     domain = spark.createDataFrame([("h", r, c) for r, c in cells], "huc string, row int, col int")
     src = spark.createDataFrame([("h", r, c, v) for (r, c), v in srcs.items()], "huc string, row int, col int, value double")
-    got = {(r.row, r.col): (r.source_row, r.source_col, r.d2) for r in allocation.nearest_allocation(domain, src, bucket=4).collect()}
+    got = {(r.row, r.col): (r.source_row, r.source_col, r.d2) for r in allocation.nearest_allocation(domain, src).collect()}
     want = {}
     for r, c in cells:
         d2, sr, sc = min(((r - a) ** 2 + (c - b) ** 2, a, b) for a, b in srcs)
@@ -169,6 +169,16 @@ def test_nearest_allocation_matches_brute_force(spark):
     assert got == want
 
 
+def test_nearest_source_far_away(spark):
+    """Sources over 1,100 cells away, ties between columns and rows, and a watershed without sources."""
+    cells = [("h", 0, 0), ("h", 1200, 1200), ("h", 1150, 0), ("h", 575, 0), ("g", 5, 5)]
+    srcs = [("h", 1150, 3, 1.0), ("h", 1150, 1197, 2.0), ("h", 0, 1110, 3.0), ("k", 0, 0, 4.0)]
+    domain = spark.createDataFrame(cells, "huc string, row int, col int")
+    src = spark.createDataFrame(srcs, "huc string, row int, col int, value double")
+    got = {(r.huc, r.row, r.col): (r.d2, r.source_row, r.source_col, r.value) for r in allocation.nearest_allocation(domain, src).collect()}
+    assert got == {(h, r, c): min(((r - a) ** 2 + (c - b) ** 2, a, b, v) for k, a, b, v in srcs if k == h) for h, r, c in cells if h != "g"}
+
+
 def test_smoothing_restricted_to_mask(spark):
     vals = spark.createDataFrame([("h", 0, 0, 0.0), ("h", 0, 1, 3.0), ("h", 0, 5, 9.0)], "huc string, row int, col int, value double")
     got = {(r.row, r.col): r.value for r in allocation.smooth_on_mask(vals, 2).collect()}
