@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "impact_regions": regions.impact_regions,
     "valley_region_polygons": regions.valley_region_polygons,
     "depth_class_regions": regions.depth_class_regions,
+    "region_polygons": regions.region_polygons,
     "extent_features_load": extents.extent_features_load,
     "extent_rings": extents.extent_rings,
     "extent_layer_grid": extents.extent_layer_grid,

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodmesh.operators.regions import first_cell, label_runs
@@ -178,6 +178,22 @@ def region_rings(cells: DataFrame, keys: list[str], cls: str) -> tuple[DataFrame
     return rings, corners
 
 
+def numbered_corners(rings: DataFrame, corners: DataFrame, keys: list[str]) -> DataFrame:
+    """The corners of region_rings with stable numbers: keys, first_row, first_col, ring, hole, corner, row, col.
+
+    Ring 0 is the outer ring; holes follow in the order of their first corner.
+    Corners count from 0 along the ring, from its smallest (row, col).
+    """
+    region = [*keys, "first_row", "first_col"]
+    first = corners.groupBy(*region, "ring").agg(F.min(F.struct("row", "col", "seq")).alias("first"))
+    order = Window.partitionBy(*region).orderBy("hole", "first.row", "first.col")
+    numbers = rings.select(*region, "ring", "hole").join(first, [*region, "ring"]).withColumn("number", F.row_number().over(order) - 1)
+    along = Window.partitionBy(*region, "ring").orderBy(F.col("seq") < F.col("first.seq"), "seq")
+    return corners.join(numbers, [*region, "ring"]).select(
+        *region, F.col("number").alias("ring"), "hole", (F.row_number().over(along) - 1).alias("corner"), "row", "col"
+    )
+
+
 def corners_on_map(corners: DataFrame, grids: DataFrame, keys: list[str]) -> DataFrame:
     """Corner vertices in map units: x = x0 + col * dx, y = y0 - row * dy."""
     g = grids.select("huc", "x0", "y0", "dx", "dy")

@@ -94,3 +94,23 @@ def test_random_rasters(spark, seed):
     rng = np.random.default_rng(seed)
     cls = rng.integers(-1, 3, size=(14, 17))
     _check(spark, cls)
+
+
+def test_numbers_of_rings_and_corners(spark):
+    """A hole with an island, and a corner where the outer ring passes twice."""
+    cls = -np.ones((7, 8), int)
+    cls[1:6, 1:6] = 1
+    cls[2:5, 2:5] = cls[1, 6] = -1
+    cls[3, 3] = 2
+    cls[6, 6] = 1
+    cls[5, 5] = 1
+    rings, corners = polygons.region_rings(_frame(spark, cls), ["huc"], "cls")
+    got = defaultdict(list)
+    for r in polygons.numbered_corners(rings, corners, ["huc"]).orderBy("corner").collect():
+        assert r.corner == len(got[r.first_row, r.first_col, r.ring]) and r.hole == (r.ring > 0)
+        got[r.first_row, r.first_col, r.ring].append((r.row, r.col))
+    assert got == {
+        (1, 1, 0): [(1, 1), (1, 6), (6, 6), (6, 7), (7, 7), (7, 6), (6, 6), (6, 1)],
+        (1, 1, 1): [(2, 2), (5, 2), (5, 5), (2, 5)],
+        (3, 3, 0): [(3, 3), (3, 4), (4, 4), (4, 3)],
+    }
