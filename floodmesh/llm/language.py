@@ -36,6 +36,14 @@ UNDETERMINED = "und"
 WORDS = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters. The pattern also takes numerals such as \u00bd and \u2167, which are cut out."""
+    found = WORDS.findall(text)
+    if all(map(str.isalpha, found)):
+        return found
+    return [w for f in found for w in "".join(c if c.isalpha() else " " for c in f).split()]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -80,7 +88,7 @@ def train(labelled: DataFrame, max_documents: int = 6000) -> LanguageModel:
         totals = np.zeros((len(languages), TRIPLES + len(NAMES)), np.int64)
         for batch in slices(batches, limit=1_000_000):
             for lang, texts in batch.to_pandas().groupby("lang")["text"]:
-                if words := WORDS.findall("\n".join(texts).lower()):
+                if words := words_of("\n".join(texts).lower()):
                     n = totals[languages.index(lang)]
                     n[:TRIPLES] += np.bincount(letter_triples(words)[1], minlength=TRIPLES)
                     n[TRIPLES:] += np.bincount(scripts(words), minlength=len(NAMES))
@@ -141,7 +149,7 @@ def with_letters(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.filter(pa.array([WORDS.search(t or "") is not None for t in batch["text"].to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([any(map(str.isalpha, t or "")) for t in batch["text"].to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
@@ -161,7 +169,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 6.0) -> Dat
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
         for batch in slices(batches, limit=8_000_000):
-            found = [WORDS.findall((t or "").lower()) if known.languages else [] for t in batch["text"].to_pylist()]
+            found = [words_of((t or "").lower()) if known.languages else [] for t in batch["text"].to_pylist()]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             codes, words = pd.factorize(np.array([w for ws in found for w in ws], object))
             winner, share = np.full(len(found), len(names) - 1), np.zeros(len(found))

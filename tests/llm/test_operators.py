@@ -184,7 +184,7 @@ def test_language_of_held_out_texts_and_spans(spark):
     make = lambda words, n=30: " ".join(rng.choices(words, k=n))
     learnt = spark.createDataFrame([(make(w), lang) for w, lang in ((english, "en"), (spanish, "es")) for _ in range(40)], "text string, lang string")
     model = language.train(learnt)
-    texts = [make(english), make(spanish), None, "", "12 34", make(english, 20) + " " + make(spanish, 10)]
+    texts = [make(english), make(spanish), None, "", "12 34 ½ ² Ⅷ", make(english, 20) + " " + make(spanish, 10)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in language.identify(rows, model).collect()}
     assert [got[i].lang_pred for i in range(6)] == ["en", "es", "und", "und", "und", "en"]
