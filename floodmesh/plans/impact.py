@@ -25,14 +25,14 @@ def svi_grid(spark: SparkSession, root: str, preset: str = "operational") -> Dat
     return vuln.vulnerability_grid(read_table(spark, root, "tracts"), read_table(spark, root, "watersheds"), get_preset(preset))
 
 
-def scored_cells(spark: SparkSession, root: str, preset: str = "operational") -> DataFrame:
+def scored_cells(spark: SparkSession, root: str, preset: str = "operational", svi: DataFrame | None = None) -> DataFrame:
     """Terrain rows with HAND, each carrying its cell's tract and svi (NULL outside every tract).
 
     The SVI raster is joined to the terrain once, before the cycles multiply
-    the rows.
+    the rows. It is built from the tracts unless a stored one is given.
     """
     cells = hydraulics.hand_cells(read_table(spark, root, "terrain_cells"))
-    grid = svi_grid(spark, root, preset).select("huc", "row", "col", "fid", "svi")
+    grid = (svi_grid(spark, root, preset) if svi is None else svi).select("huc", "row", "col", "fid", "svi")
     return cells.join(grid, ["huc", "row", "col"], "left")
 
 
@@ -58,9 +58,12 @@ def newest_cycle(spark: SparkSession, root: str, as_of: dt.datetime | None = Non
 
 
 def latest_cycle_impact_cells(
-    spark: SparkSession, root: str, as_of: dt.datetime | None = None, preset: str = "operational"
+    spark: SparkSession, root: str, as_of: dt.datetime | None = None, preset: str = "operational", svi: DataFrame | None = None
 ) -> DataFrame:
-    """Hourly job: depth, depth class, svi, impact and impact class of every wet cell of the newest cycle."""
+    """Hourly job: depth, depth class, svi, impact and impact class of every wet cell of the newest cycle.
+
+    ``svi`` is a stored SVI raster of the preset; without one it is built anew.
+    """
     p = get_preset(preset)
     rows, cycle = newest_cycle(spark, root, as_of)
     if cycle is None:
@@ -68,7 +71,7 @@ def latest_cycle_impact_cells(
     cycle_rows = rows.filter(F.col("run_time") == F.lit(cycle).cast("timestamp"))
     peaks = forecast.peak_discharge(cycle_rows)
     stages = hydraulics.stage_from_flow(peaks, hydraulics.curve_segments(read_table(spark, root, "rating_curves")), ["run_time"])
-    depths = hydraulics.inundate(stages, scored_cells(spark, root, preset), ["run_time"], ["svi"])
+    depths = hydraulics.inundate(stages, scored_cells(spark, root, preset, svi), ["run_time"], ["svi"])
     merged = depths.groupBy("run_time", "huc", "row", "col").agg(F.max("depth").alias("depth"), F.max("svi").alias("svi"))
     return impact.impact_cells(merged, p, ["huc"]).select(*IMPACT_CELL_COLUMNS)
 
