@@ -1,23 +1,27 @@
 """Near-duplicate texts by SimHash fingerprints and multi-index hashing.
 
 A fingerprint has a bit set where more than half of the hashes of a text's
-shingles have it set. It is cut into segments; around each segment's value a
-small Hamming ball is enumerated, and every variant, kept with the rest of the
-fingerprint, is a key of the index. Two fingerprints at one or two differing
-bits always meet at a key that lies between them, so neighbours in the sorted
-entries of a key are linked after a check of their complete distance. No key
-has more than 65 entries and no pair lists arise, however large a cluster is.
+shingles have it set. Fingerprints are cut into segments, and each segment has a
+table from its value to the fingerprints that hold it. Two fingerprints a few
+bits apart differ by at most one bit in some segment. So for every fingerprint
+the values within one bit of its segments are looked up, and what the tables
+return is linked after a check of its complete distance.
+
+A value that very many fingerprints share would return long lists of pairs. Its
+fingerprints meet at whole fingerprints that lie between them instead, where one
+link each is enough to connect them.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodmesh.llm.common import slices
@@ -26,7 +30,10 @@ from floodmesh.session import write_round
 
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 SEED = 42
-SEGMENTS, SEGMENT_BITS = 4, 16
+BITS = 64
+MOST_BITS = 4
+# A segment's value with more fingerprints than this takes the way for crowded values.
+CROWDED = 100
 
 
 def fingerprint(text: str, shingle: int) -> int:
@@ -52,20 +59,85 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash long, fingerprint long")
 
 
-def links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Links (u, v) that connect all fingerprints within ``max_distance`` bits, 1 or 2.
+def _signed(value: int) -> int:
+    return value - (1 << BITS) if value >> (BITS - 1) else value
 
-    Every pair so close is connected, directly or by way of fingerprints that
-    lie within the distance of each other.
+
+def _flipped(positions: range, bits: int) -> list[int]:
+    """Masks that flip exactly this many of the positions."""
+    return [_signed(sum(1 << p for p in chosen)) for chosen in combinations(positions, bits)]
+
+
+def _segments(max_distance: int) -> list[tuple[range, int]]:
+    """Bit positions and ball radius of each segment.
+
+    Were two fingerprints further apart than its radius in every segment, they
+    would differ by more than ``max_distance`` bits in all.
+    """
+    n = max(2, max_distance // 2 + 1)
+    edges = [BITS * i // n for i in range(n + 1)]
+    radius, rest = divmod(max_distance, n)
+    return [(range(edges[i], edges[i + 1]), radius if i <= rest else radius - 1) for i in range(n)]
+
+
+def _masked(fingerprint: Column, positions: range) -> Column:
+    return fingerprint.bitwiseAND(F.lit(_signed(sum(1 << p for p in positions))))
+
+
+def _entry(segment: int, value: Column) -> Column:
+    return F.struct(F.lit(segment).alias("segment"), value.alias("value"))
+
+
+def _close(u: Column, v: Column, max_distance: int) -> Column:
+    return (u != v) & (F.bit_count(u.bitwiseXOR(v)) <= max_distance)
+
+
+def links(distinct: DataFrame, max_distance: int = 2, crowded: int = CROWDED) -> DataFrame:
+    """Links (u, v) that connect all fingerprints within ``max_distance`` bits, 1 to 4.
+
+    Every pair so close is linked, or connected by way of fingerprints that lie
+    within the distance of each other. ``crowded`` is the number of fingerprints
+    above which a segment's value is searched by whole fingerprints; it changes
+    the links returned but never what they connect.
+    """
+    if not 1 <= max_distance <= MOST_BITS:
+        raise ValueError(f"max_distance must be 1 to {MOST_BITS}")
+    fp = F.col("fingerprint")
+    own, near = [], []
+    for i, (positions, radius) in enumerate(_segments(max_distance)):
+        value = _masked(fp, positions)
+        own.append(_entry(i, value))
+        near.append(own[-1])
+        if radius:
+            # Of two values one bit apart, one has the bit set; it finds the other by clearing it.
+            near += [F.when(fp.bitwiseAND(F.lit(m)) != 0, _entry(i, value.bitwiseXOR(F.lit(m)))) for m in _flipped(positions, 1)]
+    key = ["segment", "value"]
+    table = distinct.select(F.explode(F.array(*own)).alias("key"), fp.alias("v")).select("key.*", "v")
+    sizes = table.groupBy(*key).count()
+    lookups = distinct.select(F.explode(F.array(*near)).alias("key"), fp.alias("u")).where("key is not null").select("key.*", "u")
+    hits = write_round(lookups.join(sizes, key), "segment-hits")
+    u, v = F.col("u"), F.col("v")
+    found = hits.where(F.col("count") <= crowded).join(table, key).where(_close(u, v, max_distance))
+    many = hits.where(F.col("count") > crowded).select(u.alias("fingerprint")).distinct()
+    return found.select("u", "v").union(_links_between(many, max_distance)).distinct()
+
+
+def _links_between(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect all fingerprints within ``max_distance`` bits, without a list of pairs.
+
+    Two such fingerprints share a key on the way between them: at most half the
+    distance (rounded down) from one, and at most half (rounded up) from the
+    other. All that come to a key are linked to the smallest of the nearer kind.
     """
-    if max_distance not in (1, 2):
-        raise ValueError("max_distance must be 1 or 2")
-    flips = [1 << (s * SEGMENT_BITS + b) for s in range(SEGMENTS) for b in range(SEGMENT_BITS)]
-    ball = F.array(*[F.lit(f - (1 << 64) if f >> 63 else f) for f in [0, *flips]])
-    table = distinct.select("fingerprint", F.explode(ball).alias("flip")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key"))
-    before = F.lag("fingerprint").over(Window.partitionBy("key").orderBy("fingerprint"))
-    pairs = table.select(F.col("fingerprint").alias("u"), before.alias("v")).where("v is not null")
-    return pairs.where(F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_distance).distinct()
+    inner, outer = max_distance // 2, max_distance - max_distance // 2
+    masks = [(m, bits <= inner) for bits in range(outer + 1) for m in _flipped(range(BITS), bits)]
+    ways = F.array(*[F.struct(F.lit(m).alias("flip"), F.lit(near).alias("near")) for m, near in masks])
+    ball = distinct.select("fingerprint", F.explode(ways).alias("way")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("way.flip")).alias("key"), "way.near"
+    )
+    centres = ball.groupBy("key").agg(F.min(F.when(F.col("near"), F.col("fingerprint"))).alias("v"), F.count("*").alias("n")).where("v is not null and n > 1")
+    pairs = ball.join(centres, "key").select(F.col("fingerprint").alias("u"), "v")
+    return pairs.where(_close(F.col("u"), F.col("v"), max_distance)).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
@@ -78,7 +150,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     to its component but never names it, unless all are without. Repeated rows stay.
     """
     marked = write_round(fingerprints(docs, shingle), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = write_round(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     found = components(distinct.withColumnRenamed("fingerprint", "node"), links(distinct.select("fingerprint"), max_distance), [])
     named = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
