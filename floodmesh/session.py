@@ -4,6 +4,8 @@ checkpoint folder that iterative jobs use to cut lineage."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +69,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_made: list[list[str]] = []  # tables written inside each open ``intermediate_tables`` block
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller got from ``scratch_path`` in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``write_round`` writes within the block once the block is left.
+
+    Results that read them must be written elsewhere before that.
+    """
+    paths: list[str] = []
+    _made.append(paths)
+    try:
+        yield
+    finally:
+        _made.pop()
+        for path in paths:
+            remove_folder(spark, path)
+
+
 def write_round(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -75,6 +102,8 @@ def write_round(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if _made:
+        _made[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
