@@ -120,7 +120,10 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 
 def group_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Group of equal texts of every document; the largest doc_id of a group stays."""
+    """Group of equal texts of every document; the largest doc_id of a group stays.
+
+    Rows that repeat this doc_id along with the text can't be told apart, so all of them are marked kept.
+    """
     docs = table(spark, folder, "documents")
     groups = write_round(exact.duplicate_groups(docs), "exact-groups")
     rows = docs.select("doc_id", sha256(exact.normalised(F.col("text"))).alias("text_sha256"))
