@@ -67,6 +67,16 @@ def wet_depths(world, run, lead):
     return found
 
 
+def test_merged_depth_is_the_deepest_of_all_wet_branches(spark, world):
+    root = world[0]
+    want = defaultdict(list)
+    for r in inundation.hand_inundation(spark, root).collect():
+        want[r.run_time, r.huc, r.row, r.col].append(r.depth)
+    got = {(r.run_time, r.huc, r.row, r.col): (r.depth, r.n_branches) for r in inundation.mosaic_branch_depth(spark, root).collect()}
+    assert got == {k: (max(v), len(v)) for k, v in want.items()}
+    assert {len(v) for v in want.values()} == {1, 2}
+
+
 def test_confidence_counts_every_lead(spark, world):
     root, _, _, flows, _, _ = world
     runs, wet = defaultdict(set), defaultdict(set)

@@ -1,5 +1,7 @@
 """Plan checks: no Cartesian products or nested-loop joins, filters and pruning reach the scan."""
 
+import re
+
 import pytest
 
 from floodmesh import jobs
@@ -33,3 +35,22 @@ def test_terrain_scan_prunes_columns_and_pushes_branch_filter(spark, tables):
     plan = _plan(jobs.JOBS["cost_surface"](spark, tables))
     assert "PushedFilters: [IsNotNull(branch_id), EqualTo(branch_id,0), IsNotNull(elevation)]" in plan
     assert "ReadSchema: struct<huc:string,branch_id:int,row:int,col:int,elevation:double>" in plan
+
+
+# Jobs over every cycle or hour that merge the branches of a cell.
+MERGING_JOBS = [
+    "classify_depth",
+]
+
+
+@pytest.mark.parametrize("name", MERGING_JOBS)
+def test_cells_are_not_shuffled_for_every_cycle(spark, tables, name):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.JOBS[name](spark, tables))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("row#" in k for k in keys)
+    assert not [k for k in keys if "row#" in k and ("run_time#" in k or "valid_time#" in k)]
