@@ -43,6 +43,7 @@ MERGING_JOBS = [
     "inundation_summary",
     "mosaic_branch_depth",
     "forecast_confidence",
+    "reach_flood_exposure",
 ]
 
 
