@@ -44,6 +44,7 @@ MERGING_JOBS = [
     "mosaic_branch_depth",
     "forecast_confidence",
     "reach_flood_exposure",
+    "tract_flood_exposure",
 ]
 
 
