@@ -183,3 +183,19 @@ def test_smoothing_restricted_to_mask(spark):
     vals = spark.createDataFrame([("h", 0, 0, 0.0), ("h", 0, 1, 3.0), ("h", 0, 5, 9.0)], "huc string, row int, col int, value double")
     got = {(r.row, r.col): r.value for r in allocation.smooth_on_mask(vals, 2).collect()}
     assert got == {(0, 0): 1.5, (0, 1): 1.5, (0, 5): 9.0}
+
+
+def test_only_links_between_bands_of_rows_go_through_the_rounds(spark, monkeypatch):
+    # Two columns of 600 rows that meet in the last row: one region over three bands.
+    cells = [("h", r, c, 1) for r in range(600) for c in (0, 2)] + [("h", 599, 1, 1)]
+    sent, components = [], regions.components
+
+    def counted(nodes, edges, keys):
+        sent.append(edges.count())
+        return components(nodes, edges, keys)
+
+    monkeypatch.setattr(regions, "components", counted)
+    got = regions.cell_regions(spark.createDataFrame(cells, "huc string, row int, col int, cls int"), ["huc"], "cls", 8).collect()
+    assert {(r.first_row, r.first_col, r["size"]) for r in got} == {(0, 0, len(cells))}
+    assert len(got) == len(cells)
+    assert sent == [4]
