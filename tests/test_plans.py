@@ -60,3 +60,10 @@ def test_cells_are_not_shuffled_for_every_cycle(spark, tables, name):
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert any("row#" in k for k in keys)
     assert not [k for k in keys if "row#" in k and ("run_time#" in k or "valid_time#" in k)]
+
+
+@pytest.mark.parametrize("name", ["inundation_summary"])
+def test_land_above_every_water_level_leaves_before_cells_are_shuffled(spark, tables, name):
+    plan = _plan(jobs.JOBS[name](spark, tables))
+    by_cell = re.search(r"hashpartitioning\(huc#\d+, row#\d+, col#\d+", plan)
+    assert re.search(r"top#\d+ > hand#\d+", plan[by_cell.end():])
