@@ -62,7 +62,7 @@ def test_cells_are_not_shuffled_for_every_cycle(spark, tables, name):
     assert not [k for k in keys if "row#" in k and ("run_time#" in k or "valid_time#" in k)]
 
 
-@pytest.mark.parametrize("name", ["inundation_summary", "mosaic_branch_depth", "tract_flood_exposure"])
+@pytest.mark.parametrize("name", ["inundation_summary", "mosaic_branch_depth", "tract_flood_exposure", "watershed_exposure_rollup"])
 def test_land_above_every_water_level_leaves_before_cells_are_shuffled(spark, tables, name):
     plan = _plan(jobs.JOBS[name](spark, tables))
     by_cell = re.search(r"hashpartitioning\(huc#\d+, row#\d+, col#\d+", plan)
