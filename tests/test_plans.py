@@ -43,6 +43,7 @@ MERGING_JOBS = [
     "inundation_summary",
     "mosaic_branch_depth",
     "forecast_confidence",
+    "inundation_timing",
     "reach_flood_exposure",
     "tract_flood_exposure",
     "watershed_exposure_rollup",
