@@ -115,3 +115,15 @@ def test_dissolved_extents_add_up(spark, tables):
 
 def test_empty_table(spark):
     assert overlay.polygons(region(spark, {1: [[AREA[0]]]}).where(F.lit(False)), ["k"]).count() == 0
+
+
+def test_large_areas_stay_near_their_polygons(spark):
+    """An area far larger than the polygons is met on the tiles of each polygon only."""
+    polygons = table(spark, [(1, [box(-97.01, 33.0, 0.004, 0.004)]), (2, [box(-97.002, 33.4, 0.004, 0.002)])])
+    areas = table(spark, [(9, [box(-98.0, 32.0, 1.0, 2.0)])]).withColumnsRenamed({"k": "area_id", "geometry": "area_geom"})
+    pairs = overlay.with_envelope(polygons, "geometry").withColumn("area_id", F.lit(9))
+    around = overlay.surroundings(pairs, ["k", "area_id"], areas, ["area_id"], "area_geom")
+    sizes = {r["k"]: (r["w"], r["h"]) for r in around.select("k", (F.col("max_x") - F.col("min_x")).alias("w"), (F.col("max_y") - F.col("min_y")).alias("h")).collect()}
+    assert sizes == {1: pytest.approx((0.004, 0.004)), 2: pytest.approx((0.002, 0.002))}
+    inside = overlay.measures(overlay.cut(polygons, ["k"], "geometry", areas, ["area_id"], "area_geom"), ["k"])
+    assert {r["k"]: r["area"] for r in inside.collect()} == {1: pytest.approx(1.6e-5), 2: pytest.approx(4e-6)}
