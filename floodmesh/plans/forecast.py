@@ -62,7 +62,7 @@ def latest_cycle(
     spark: SparkSession, root: str, as_of: dt.datetime | None = None, min_leads: int = 1
 ) -> DataFrame:
     """The newest cycle available at ``as_of`` (default: the latest timely arrival) within 24 hours."""
-    rows = _rows(spark, root)
+    rows = forecast.arrivals(read_table(spark, root, "flow_forecast"))
     if as_of is None:
         as_of = forecast.default_as_of(rows)
     if as_of is None:

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from floodmesh.operators import resample
+from floodmesh.operators import forecast, resample
 from floodmesh.plans import impact, inundation
 from floodmesh.sources.tables import SCHEMAS
 
@@ -146,3 +146,13 @@ def test_sampling_another_grid(spark):
     rows = spark.createDataFrame([("a", x0, y0, d, d, *p) for p in points], "huc string, x0 double, y0 double, dx double, dy double, id int, x double, y double")
     got = {r.id: r.svi for r in resample.sample_bilinear(rows, cells, "svi", ["id"]).collect()}
     assert got == pytest.approx(want) and len(want) > 100
+
+
+def test_paths_are_parsed_per_file(spark, tmp_path):
+    """The newest cycle is found from the files' arrivals, not from every row."""
+    rows = [(path, f, 1.0, START + HOUR) for path in (name(START, 1), name(START, 2), "notes.txt") for f in range(50)]
+    spark.createDataFrame(rows, SCHEMAS["flow_forecast"]).write.parquet(str(tmp_path / "flows"))
+    landed = forecast.arrivals(spark.read.parquet(str(tmp_path / "flows")))
+    assert sorted(landed.collect()) == [(START, lead, START + HOUR) for lead in (1, 2)]
+    plan = landed._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and "RLIKE" not in plan[plan.index("Aggregate [source_file"):]
