@@ -128,3 +128,33 @@ def test_no_aggregate_works_on_whole_watersheds(spark, surface):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def _patch(spark):
+    """A raster whose only valid cells lie around the corner of four tiles."""
+    a = np.full((2 * focal.TILE, 2 * focal.TILE), np.nan)
+    at = slice(focal.TILE - 5, focal.TILE + 5)
+    a[at, at] = np.random.default_rng(4).integers(1, 90, (10, 10))
+    cells = [("h", r, c, float(a[r, c])) for r, c in np.argwhere(~np.isnan(a)).tolist()]
+    return a, spark.createDataFrame(cells, "huc string, row int, col int, value double")
+
+
+def _ships_cells_once(df):
+    """Whether cells travel by tile, and no sums travel to their cells after that."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "FlatMapGroupsInArrow" in plan and not re.search(r"hashpartitioning\(huc#\d+, row", plan)
+
+
+@pytest.mark.parametrize("size", [5])
+def test_means_across_tiles(spark, size):
+    a, cells = _patch(spark)
+    got = focal.focal_mean(cells, _grid(spark, *a.shape), size)
+    assert _ships_cells_once(got)
+    half, t = size // 2, focal.TILE
+    want = {}
+    for r in range(t - 8, t + 8):
+        for c in range(t - 8, t + 8):
+            near = a[r - half : r + half + 1, c - half : c + half + 1]
+            if not np.isnan(near).all():
+                want[r, c] = (pytest.approx(np.nanmean(near)), np.count_nonzero(~np.isnan(near)))
+    assert {(r.row, r.col): (r.value, r.n) for r in got.collect()} == want
