@@ -145,7 +145,7 @@ def _ships_cells_once(df):
     return "FlatMapGroupsInArrow" in plan and not re.search(r"hashpartitioning\(huc#\d+, row", plan)
 
 
-@pytest.mark.parametrize("size", [5])
+@pytest.mark.parametrize("size", [3, 5])
 def test_means_across_tiles(spark, size):
     a, cells = _patch(spark)
     got = focal.focal_mean(cells, _grid(spark, *a.shape), size)
