@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from floodmesh.operators import focal, resample
 
@@ -158,3 +159,12 @@ def test_means_across_tiles(spark, size):
             if not np.isnan(near).all():
                 want[r, c] = (pytest.approx(np.nanmean(near)), np.count_nonzero(~np.isnan(near)))
     assert {(r.row, r.col): (r.value, r.n) for r in got.collect()} == want
+
+
+def test_slopes_across_tiles(spark):
+    """Moving a raster from the corner of four tiles into one of them changes no rise along a row."""
+    a, cells = _patch(spark)
+    got = focal.slope_percent(cells, _grid(spark, *a.shape), "value")
+    assert _ships_cells_once(got)
+    moved = focal.slope_percent(cells.withColumn("col", F.col("col") - 100), _grid(spark, *a.shape), "value")
+    assert {(r.row, r.col - 100): pytest.approx(r.slope) for r in got.collect()} == {(r.row, r.col): r.slope for r in moved.collect()}
