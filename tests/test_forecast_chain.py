@@ -156,3 +156,14 @@ def test_paths_are_parsed_per_file(spark, tmp_path):
     assert sorted(landed.collect()) == [(START, lead, START + HOUR) for lead in (1, 2)]
     plan = landed._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" in plan and "RLIKE" not in plan[plan.index("Aggregate [source_file"):]
+
+
+def test_rows_look_up_the_times_of_their_file(spark, tmp_path):
+    names = [f"nwm.20260514/short_range/nwm.t{h:02d}z.short_range.channel_rt.f001.conus.nc" for h in (3, 24)]
+    raw = spark.createDataFrame([(n, k, 1.0, None) for n in [*names, "other.nc"] for k in (1, 2)], SCHEMAS["flow_forecast"])
+    raw.write.parquet(f"{tmp_path}/rows")
+    rows = forecast.forecast_rows(spark.read.parquet(f"{tmp_path}/rows"))
+    assert sorted((r.source_file, r.run_time.hour, r.lead_hour, r.feature_id) for r in rows.collect()) == [(names[0], 3, 1, 1), (names[0], 3, 1, 2)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    parsed, counted = plan.index("make_timestamp"), plan.index("Aggregate [source_file")
+    assert parsed < counted and "make_timestamp" not in plan[counted:]
