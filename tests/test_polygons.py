@@ -114,3 +114,23 @@ def test_numbers_of_rings_and_corners(spark):
         (1, 1, 1): [(2, 2), (5, 2), (5, 5), (2, 5)],
         (3, 3, 0): [(3, 3), (3, 4), (4, 4), (4, 3)],
     }
+
+
+def test_long_rings_are_linked_by_tile(spark, monkeypatch):
+    """A winding river over four tiles of the grid: the rounds see its chains, not its edges."""
+    cls = -np.ones((21, 30), int)
+    cls[::2] = 1
+    cls[1::4, -1] = cls[3::4, 0] = 1
+    sizes = []
+
+    def counted(df, name, write=polygons.write_round):
+        sizes.append(df.count())
+        return write(df, name)
+
+    monkeypatch.setattr(polygons, "write_round", counted)
+    cells = _frame(spark, cls).selectExpr("huc", "row + 246 as row", "col + 1010 as col", "cls")
+    rings, corners = polygons.region_rings(cells, ["huc"], "cls")
+    (ring,) = rings.collect()
+    assert 0 < max(sizes) < ring.n_edges / 5
+    path = [(r.row - 246, r.col - 1010) for r in corners.orderBy("seq").collect()]
+    assert dict(Counter(_unit_edges(path))) == dict(_boundary_brute(cls)[1])
