@@ -5,6 +5,7 @@ import re
 import pytest
 
 from floodmesh import jobs
+from floodmesh.operators import hydraulics
 
 LAZY_JOBS = [
     "forecast_ingest", "peak_discharge", "hydrograph_wide", "hydrograph_series", "peak_timing", "forecast_spread",
@@ -68,3 +69,13 @@ def test_land_above_every_water_level_leaves_before_cells_are_shuffled(spark, ta
     plan = _plan(jobs.JOBS[name](spark, tables))
     by_cell = re.search(r"hashpartitioning\(huc#\d+, row#\d+, col#\d+", plan)
     assert re.search(r"top#\d+ > hand#\d+", plan[by_cell.end():])
+
+
+@pytest.mark.parametrize("name", ["latest_cycle_impact_cells", "depth_class_regions"])
+def test_newest_cycle_shuffles_flooded_land_only(spark, tables, monkeypatch, name):
+    seen = []
+    monkeypatch.setattr(hydraulics, "deepest", lambda *a, deepest=hydraulics.deepest: seen.append(deepest(*a)) or seen[0])
+    jobs.JOBS[name](spark, tables)
+    plan = _plan(seen[0])
+    by_cell = re.search(r"hashpartitioning\(huc#\d+, row#\d+, col#\d+", plan)
+    assert re.search(r"stage#\d+ - hand#\d+\) > 0", plan[by_cell.end():])
