@@ -165,3 +165,13 @@ def test_planar_union_and_intersection():
     m = planar.measure([holed])
     assert m["area"] == pytest.approx(8.0) and m["n_pieces"] == 1
     assert (m["west"], m["east"], m["south"], m["north"]) == (0, 3, 0, 3)
+
+
+def test_few_envelopes_are_compared_in_many_tasks(spark, tmp_path):
+    """Rows that would all fit in one task by their size."""
+    boxes = spark.range(500).selectExpr("id as a", "id * 0.01 as min_x", "id * 0.01 + 0.02 as max_x", "0D as min_y", "0.001D as max_y")
+    boxes.write.parquet(f"{tmp_path}/boxes")
+    stored = spark.read.parquet(f"{tmp_path}/boxes").groupBy("a").agg(*[F.max(c).alias(c) for c in ("min_x", "max_x", "min_y", "max_y")])
+    pairs = vector.envelope_pairs(stored, stored.withColumnRenamed("a", "b"))
+    tasks = pairs.select("a", F.spark_partition_id().alias("task"))
+    assert tasks.select("task").distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
